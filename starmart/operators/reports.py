@@ -96,3 +96,26 @@ def duplicate_key_report(logs: DataFrame, songs: DataFrame) -> DataFrame:
             duplicate_keys(star.dim_time(logs), TIME.name, "start_time", C.ts_text_millis),
         ]
     )
+
+
+# The day a log file covers, as written in its name.
+FILE_DATE = r"(\d{4}-\d{2}-\d{2})"
+
+
+def late_events_report(parsed_logs: DataFrame) -> DataFrame:
+    """Loaded lines filed under a later day than their timestamp, per day pair."""
+    rows = parsed_logs.where((F.col(STATUS) == LOADED) & F.col("ts").isNotNull()).select(
+        F.to_date(F.regexp_extract("file_path", FILE_DATE, 1)).alias("file_date"),
+        F.to_date("ts").alias("event_date"),
+    )
+    return (
+        rows.where(F.col("event_date") < F.col("file_date"))
+        .groupBy("file_date", "event_date")
+        .agg(F.count(F.lit(1)).alias("late_lines"))
+        .select(
+            "file_date",
+            "event_date",
+            F.date_diff("file_date", "event_date").cast("int").alias("delay_days"),
+            "late_lines",
+        )
+    )
