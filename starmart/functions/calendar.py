@@ -56,3 +56,21 @@ def month_label(ts: Column) -> Column:
 def ts_text_millis(ts: Column) -> Column:
     """'YYYY-MM-DD HH:MM:SS.mmm' of a timestamp."""
     return F.date_format(ts, "yyyy-MM-dd HH:mm:ss.SSS")
+
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def utc_wall_to_instant(ts: Column) -> Column:
+    """The instant (``timestamp``) whose UTC wall time is the ``timestamp_ntz`` value.
+
+    Zone-independent, unlike a cast, which reads the wall time in the session
+    time zone. Event-time operators (watermarks, windows) need instants.
+    """
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), ts))
+
+
+def instant_to_utc_wall(ts: Column) -> Column:
+    """The UTC wall time (``timestamp_ntz``) of an instant."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), _epoch_ntz())
