@@ -20,6 +20,7 @@ from __future__ import annotations
 import uuid
 from contextlib import suppress
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -143,3 +144,25 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
         raise RuntimeError("spark.checkpoint.dir is not set and no fallback was given")
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
+
+
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` and return a DataFrame that reads the materialized rows.
+
+    Uses a reliable checkpoint in the cluster's shared checkpoint folder, so
+    later stages survive lost executors and iterative plans stay short. Where
+    the session names no checkpoint folder, the rows are persisted (memory,
+    spilling to disk) instead.
+    """
+    spark = df.sparkSession
+    if has_checkpoint_dir(spark):
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+        return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
