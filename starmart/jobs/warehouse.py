@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.jobs.inputs import new_warehouse, raw_inputs, staged_logs, staged_songs
 from starmart.operators import reports, star
-from starmart.plans import etl
-from starmart.schema import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
+from starmart.plans import etl, exports, history
+from starmart.schema import ARTISTS, LOGS_STAGING, SONGPLAYS, SONGS, TIME, USERS
 
 # Files that landed up to this UTC instant form the first load of an incremental run.
 FIRST_BATCH_UNTIL = "2018-12-01T00:00:00Z"
@@ -94,3 +94,26 @@ def not_null_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declared dimension keys that occur on more than one row."""
     return reports.duplicate_key_report(staged_logs(spark, data_dir), staged_songs(spark, data_dir))
+
+
+def export_songplays_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the fact into one folder per year and month; read the export back."""
+    wh = new_warehouse(spark)
+    path = wh.location().rstrip("/") + "/exports/songplays_by_month"
+    rows = star.fact_songplays(staged_logs(spark, data_dir), staged_songs(spark, data_dir))
+    exports.export_by_month(rows, path)
+    return exports.read_months(spark, path)
+
+
+def merge_users_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the level history from early files, then merge the later ones into it."""
+    wh = new_warehouse(spark)
+    inputs = raw_inputs(spark, data_dir)
+    first = inputs.landed(until=FIRST_BATCH_UNTIL)
+    later = inputs.landed(after=FIRST_BATCH_UNTIL)
+    etl.load_logs(wh, first)
+    old_logs = wh.table(LOGS_STAGING.name)
+    history.build_history(wh, old_logs)
+    new_logs = etl.parse_log_lines(later.log_lines, later.log_paths).where("load_status = 'loaded'")
+    history.merge_history(wh, old_logs, new_logs)
+    return history.history(wh)

@@ -36,7 +36,7 @@ from starmart.operators.staging import (
     parse_song_documents,
     song_quarantine,
 )
-from starmart.plans.warehouse import Warehouse
+from starmart.plans.warehouse import Warehouse, dynamic_partition_overwrite
 from starmart.schema import (
     ARTISTS,
     AUDIT_ORDER,
@@ -360,3 +360,71 @@ def incremental_load(wh: Warehouse, inputs: Inputs) -> DataFrame:
     )
     wh.append(files, LEDGER)
     return audit_row_counts(wh)
+
+
+# -- resumable load ------------------------------------------------------------
+
+LOAD_LEDGER = TableSpec(
+    "log_load_ledger",
+    (
+        Column("load_batch", T.StringType(), required=True),
+        Column("lines", T.LongType()),
+    ),
+)
+BATCH_COLUMN = "load_batch"
+
+
+def file_week(file_path: F.Column) -> F.Column:
+    """The Monday of the week a log file covers, from the date in its name.
+
+    Files are loaded a week at a time: every file falls in exactly one batch.
+    """
+    day = F.to_date(F.regexp_extract(file_path, r"(\d{4}-\d{2}-\d{2})", 1))
+    return F.date_format(F.date_trunc("week", day), "yyyy-MM-dd")
+
+
+def _ensure_batched_table(wh: Warehouse, spec: TableSpec) -> None:
+    if not wh.exists(spec.name):
+        wh.spark.sql(
+            f"CREATE TABLE {wh.qualified(spec.name)} ({spec.ddl()}, {BATCH_COLUMN} string) "
+            f"USING parquet PARTITIONED BY ({BATCH_COLUMN})"
+        )
+
+
+def _replace_batch(wh: Warehouse, df: DataFrame, spec: TableSpec, batch: str) -> None:
+    rows = df.select(*spec.names, F.lit(batch).alias(BATCH_COLUMN))
+    with dynamic_partition_overwrite(wh.spark):
+        rows.write.mode("overwrite").insertInto(wh.qualified(spec.name))
+
+
+def resumable_log_load(wh: Warehouse, inputs: Inputs, after_write=None) -> DataFrame:
+    """Load the log one week of files at a time, so an interrupted load can resume.
+
+    Each batch (the files of one week) replaces its own partition of
+    ``logs_staging`` and ``logs_quarantine`` and is then recorded in a ledger.
+    A restart skips recorded batches; a batch interrupted before its ledger
+    row is loaded again and overwrites its partition, so no line is lost or
+    doubled. ``after_write(batch)`` runs between a batch's write and its
+    ledger row. Returns the staging rows.
+    """
+    _ensure_batched_table(wh, LOGS_STAGING)
+    _ensure_batched_table(wh, LOG_QUARANTINE)
+    lines = inputs.log_lines.withColumn(BATCH_COLUMN, file_week(F.col("file_path")))
+    days = [r[0] for r in lines.select(BATCH_COLUMN).distinct().orderBy(BATCH_COLUMN).collect()]
+    done = set()
+    if wh.exists(LOAD_LEDGER.name):
+        done = {r[0] for r in wh.table(LOAD_LEDGER.name).select("load_batch").collect()}
+    for day in days:
+        if day in done:
+            continue
+        batch = lines.where(F.col(BATCH_COLUMN) == day).drop(BATCH_COLUMN)
+        parsed = parse_log_lines(batch, inputs.log_paths).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            _replace_batch(wh, parsed.where(F.col(STATUS) == LOADED), LOGS_STAGING, day)
+            _replace_batch(wh, log_quarantine(parsed), LOG_QUARANTINE, day)
+            if after_write is not None:
+                after_write(day)
+            wh.append(parsed.agg(F.lit(day).alias("load_batch"), F.count(F.lit(1)).alias("lines")), LOAD_LEDGER)
+        finally:
+            parsed.unpersist()
+    return wh.table(LOGS_STAGING.name).select(*LOGS_STAGING.names)
