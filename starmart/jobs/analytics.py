@@ -18,7 +18,7 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_events_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.late_events_report(parsed_logs(spark, data_dir))
+    return reports.late_events_report(parsed_logs(spark, data_dir, landing_times=False))
 
 
 def duplicate_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,6 +165,6 @@ def approx_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_events_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """One in ten of each user's staging rows, drawn at random."""
-    rows = parsed_logs(spark, data_dir).where("load_status = 'loaded'")
+    rows = parsed_logs(spark, data_dir, landing_times=False).where("load_status = 'loaded'")
     sample = sketches.sample_per_user(rows, "userId", ["file_path", "line_no"])
     return sample.select(*LOGS_STAGING.names)

@@ -29,10 +29,15 @@ def raw_inputs(spark: SparkSession, data_dir: str) -> Inputs:
     )
 
 
-def parsed_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct log line with its parse outcome and lineage columns."""
+def parsed_logs(spark: SparkSession, data_dir: str, landing_times: bool = True) -> DataFrame:
+    """Every distinct log line with its parse outcome and lineage columns.
+
+    Without ``landing_times`` the landing time is not read at all, which
+    keeps it out of the scan and out of the line-dedupe shuffle.
+    """
     inputs = raw_inputs(spark, data_dir)
-    return parse_log_lines(inputs.log_lines, inputs.log_paths)
+    lines = inputs.log_lines if landing_times else inputs.log_lines.drop("landed_at")
+    return parse_log_lines(lines, inputs.log_paths)
 
 
 def parsed_songs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +46,7 @@ def parsed_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staged_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows the log staging load writes, computed without writing."""
-    return parsed_logs(spark, data_dir).where(F.col(STATUS) == LOADED).select(*LOGS_STAGING.names)
+    return parsed_logs(spark, data_dir, landing_times=False).where(F.col(STATUS) == LOADED).select(*LOGS_STAGING.names)
 
 
 def staged_songs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,11 +118,11 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     map-side first; the grouping key is close to unique, so no reducer
     receives a hot group.
     """
-    return lines.select("file_path", "line_no", "landed_at", "line").distinct()
+    return lines.distinct()
 
 
 def parse_log_lines(lines: DataFrame, paths: list[str]) -> DataFrame:
-    """Log lines (file_path, line_no, landed_at, line) parsed into staging columns."""
+    """Log lines (file_path, line_no, [landed_at,] line) parsed into staging columns."""
     return parse_records(distinct_lines(lines), "line", LOGS_STAGING, paths)
 
 

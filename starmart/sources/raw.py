@@ -41,11 +41,7 @@ def documents(df: DataFrame) -> DataFrame:
 
 
 def _whole_files(spark: SparkSession, prefix: str) -> DataFrame:
-    df = (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("wholetext", "true")
-        .text(prefix)
-    )
+    df = spark.read.option("recursiveFileLookup", "true").text(prefix, wholetext=True)
     if df.rdd.getNumPartitions() == 0:
         raise NoInputFiles(f"no input files below {prefix}")
     return df.select(
