@@ -100,14 +100,18 @@ def parse_records(df: DataFrame, text_col: str, spec: TableSpec, paths: list[str
         .when(has_problem, F.element_at(F.col("_ps"), F.col("_first")))
     )
     column = F.when(~blank & is_object & has_problem, F.element_at(names, F.col("_first")))
-    return ranked.select(
-        *carry,
+    # The parsed record leaves through a one-element generator. Filters on
+    # parsed columns (load_status, page, ...) then stay above it instead of
+    # being inlined below the parse and the line dedupe, where they would
+    # re-run the whole parse inside the filter condition.
+    record = F.struct(
         F.col("_text").alias(text_col),
-        *spec.names,
+        *[F.col(c) for c in spec.names],
         status.alias(STATUS),
         reason.alias(REASON),
         column.alias(COLUMN),
     )
+    return ranked.select(*carry, F.inline(F.array(record)))
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
