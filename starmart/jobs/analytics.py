@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.jobs.inputs import fact, parsed_logs, staged_logs, staged_songs
+from starmart.jobs.inputs import fact, parsed_logs, staged_logs, staged_logs_once, staged_songs, staged_songs_once
 from starmart.operators import activity, plays, reports, sketches, star
+from starmart.plans.warehouse import cut_lineage
 from starmart.schema import LOGS_STAGING
 
 
@@ -17,6 +18,10 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.dedupe_events(staged_logs(spark, data_dir))
 
 
+def _events_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cut_lineage(_events(spark, data_dir))
+
+
 def late_events_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.late_events_report(parsed_logs(spark, data_dir, landing_times=False))
 
@@ -30,7 +35,7 @@ def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def song_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.song_transitions(_events(spark, data_dir))
+    return activity.song_transitions(_events_once(spark, data_dir))
 
 
 def repeat_listens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +95,7 @@ def artists_one_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def songplays_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    logs, songs = staged_logs(spark, data_dir), staged_songs(spark, data_dir)
+    logs, songs = staged_logs_once(spark, data_dir), staged_songs_once(spark, data_dir)
     return plays.songplays_enriched(
         star.fact_rows(logs, songs),
         activity.users_current_level(logs),
@@ -120,11 +125,11 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sessionize_by_inactivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.sessionize_by_inactivity(staged_logs(spark, data_dir))
+    return activity.sessionize_by_inactivity(staged_logs_once(spark, data_dir))
 
 
 def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.user_level_history(staged_logs(spark, data_dir))
+    return activity.user_level_history(staged_logs_once(spark, data_dir))
 
 
 def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,11 +137,11 @@ def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churned_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.churned_users(staged_logs(spark, data_dir))
+    return activity.churned_users(staged_logs_once(spark, data_dir))
 
 
 def weekly_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.weekly_retention_cohorts(staged_logs(spark, data_dir))
+    return activity.weekly_retention_cohorts(staged_logs_once(spark, data_dir))
 
 
 def error_events_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,6 +170,6 @@ def approx_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_events_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """One in ten of each user's staging rows, drawn at random."""
-    rows = parsed_logs(spark, data_dir, landing_times=False).where("load_status = 'loaded'")
+    rows = cut_lineage(parsed_logs(spark, data_dir, landing_times=False).where("load_status = 'loaded'"))
     sample = sketches.sample_per_user(rows, "userId", ["file_path", "line_no"])
     return sample.select(*LOGS_STAGING.names)

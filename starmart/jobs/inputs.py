@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.operators.staging import LOADED, STATUS, parse_log_lines, parse_song_documents
 from starmart.operators import star
 from starmart.plans.etl import Inputs
-from starmart.plans.warehouse import Warehouse
+from starmart.plans.warehouse import Warehouse, cut_lineage
 from starmart.schema import LOGS_STAGING, SONGS_STAGING
 from starmart.sources import documents, json_paths, log_lines
 from pyspark.sql import functions as F
@@ -61,3 +61,17 @@ def fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse.create(spark)
+
+
+def staged_logs_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging log rows parsed once and kept, for jobs that read them several times.
+
+    The rows are checkpointed in the cluster's checkpoint folder (or
+    persisted when none is set), so each later pass reads parsed rows
+    instead of parsing the JSON again.
+    """
+    return cut_lineage(staged_logs(spark, data_dir))
+
+
+def staged_songs_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cut_lineage(staged_songs(spark, data_dir))

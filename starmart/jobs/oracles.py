@@ -60,9 +60,14 @@ def available() -> list[str]:
     )
 
 
-def statement(job: str) -> str:
-    """The full DuckDB statement for a job."""
-    body = _read("starmart.jobs", f"sql/{job}.sql").strip()
+def compose(body: str) -> str:
+    """A full DuckDB statement from a job's own SQL and the shared CTEs."""
+    body = body.strip()
     if body[:4].upper() == "WITH":
         return "WITH " + base_ctes() + ",\n" + body[4:].lstrip()
     return "WITH " + base_ctes() + "\n" + body
+
+
+def statement(job: str) -> str:
+    """The full DuckDB statement for a job."""
+    return compose(_read("starmart.jobs", f"sql/{job}.sql"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.jobs.inputs import new_warehouse, raw_inputs, staged_logs, staged_songs
+from starmart.jobs.inputs import new_warehouse, raw_inputs, staged_logs, staged_logs_once, staged_songs, staged_songs_once
 from starmart.operators import reports, star
 from starmart.plans import etl, exports, history
 from starmart.schema import ARTISTS, LOGS_STAGING, SONGPLAYS, SONGS, TIME, USERS
@@ -88,12 +88,12 @@ def incremental_etl_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def not_null_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL counts of every required star column, before the NULL checks."""
-    return reports.not_null_report(staged_logs(spark, data_dir), staged_songs(spark, data_dir))
+    return reports.not_null_report(staged_logs_once(spark, data_dir), staged_songs_once(spark, data_dir))
 
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declared dimension keys that occur on more than one row."""
-    return reports.duplicate_key_report(staged_logs(spark, data_dir), staged_songs(spark, data_dir))
+    return reports.duplicate_key_report(staged_logs_once(spark, data_dir), staged_songs_once(spark, data_dir))
 
 
 def export_songplays_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,6 +39,7 @@ def pagerank(
     src = [f"src_{c}" for c in node_cols]
     dst = [f"dst_{c}" for c in node_cols]
     parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    edges = cut_lineage(edges)
     nodes = (
         edges.select(*[F.col(s).alias(c) for s, c in zip(src, node_cols)])
         .unionByName(edges.select(*[F.col(d).alias(c) for d, c in zip(dst, node_cols)]))
@@ -58,8 +59,8 @@ def pagerank(
         *node_cols, F.coalesce("_has_out", F.lit(False)).alias("_has_out"), F.lit(1.0 / n).alias("rank")
     ))
     base = (1.0 - damping) / n
+    dangling = ranks.where(~F.col("_has_out")).agg(F.sum("rank")).first()[0] or 0.0
     for i in range(max_rounds):
-        dangling = ranks.where(~F.col("_has_out")).agg(F.sum("rank")).first()[0] or 0.0
         contrib = (
             ranks.join(links, node_cols)
             .groupBy(*[F.col(d).alias(c) for d, c in zip(dst, node_cols)])
@@ -72,9 +73,14 @@ def pagerank(
             F.col("rank").alias("_old"),
         )
         fresh = cut_lineage(fresh) if (i + 1) % CUT_EVERY == 0 else fresh.persist()
-        change = fresh.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank"))).first()[0]
+        # One pass gives both the convergence test and the next round's dangling mass.
+        stats = fresh.agg(
+            F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")).alias("change"),
+            F.sum(F.when(~F.col("_has_out"), F.col("rank"))).alias("dangling"),
+        ).first()
         ranks.unpersist()
         ranks = fresh.drop("_old")
-        if change is not None and change < tolerance:
+        dangling = stats["dangling"] or 0.0
+        if stats["change"] is not None and stats["change"] < tolerance:
             break
     return ranks.select(*node_cols, "rank")

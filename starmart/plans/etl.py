@@ -46,29 +46,12 @@ from starmart.schema import (
     SONGS_STAGING,
     TIME,
     USERS,
+    LOG_QUARANTINE,
+    SONG_QUARANTINE,
     Column,
     TableSpec,
 )
 
-LOG_QUARANTINE = TableSpec(
-    "logs_quarantine",
-    (
-        Column("file_path", T.StringType()),
-        Column("line_no", T.IntegerType()),
-        Column("reason", T.StringType()),
-        Column("column_name", T.StringType()),
-        Column("line", T.StringType(), width=2**31 - 1),
-    ),
-)
-SONG_QUARANTINE = TableSpec(
-    "songs_quarantine",
-    (
-        Column("file_path", T.StringType()),
-        Column("reason", T.StringType()),
-        Column("column_name", T.StringType()),
-    ),
-)
-
 BUILD_ORDER = (ARTISTS, SONGS, TIME, USERS, SONGPLAYS)
 
 
@@ -106,8 +89,19 @@ class BadInputLine(RuntimeError):
 # -- staging ---------------------------------------------------------------
 
 
+def _slim(parsed: DataFrame, text_col: str) -> DataFrame:
+    """Keep the raw text only on quarantined records, the only ones that store it."""
+    return parsed.withColumn(text_col, F.when(F.col(STATUS) == QUARANTINED, F.col(text_col)))
+
+
 def _write_parsed(wh: Warehouse, parsed: DataFrame, spec: TableSpec, quarantine, q_spec, mode: str):
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    """Write loaded rows and quarantined records from one parse.
+
+    The parse is kept (memory, spilling to disk) between the two writes, so
+    the JSON is parsed once; raw text is kept only for quarantined records.
+    """
+    text_col = "line" if "line" in parsed.columns else "body"
+    parsed = _slim(parsed, text_col).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         wh.write(parsed.where(F.col(STATUS) == LOADED).select(*spec.names), spec, mode)
         wh.write(quarantine(parsed), q_spec, mode)
@@ -261,8 +255,8 @@ def safe_refresh(wh: Warehouse, inputs: Inputs) -> DataFrame:
     """
     made: dict[str, str] = {}
     try:
-        logs = parse_log_lines(inputs.log_lines, inputs.log_paths).persist(StorageLevel.MEMORY_AND_DISK)
-        songs = parse_song_documents(inputs.song_documents).persist(StorageLevel.MEMORY_AND_DISK)
+        logs = _slim(parse_log_lines(inputs.log_lines, inputs.log_paths), "line").persist(StorageLevel.MEMORY_AND_DISK)
+        songs = _slim(parse_song_documents(inputs.song_documents), "body").persist(StorageLevel.MEMORY_AND_DISK)
         made[wh.write_new(logs.where(F.col(STATUS) == LOADED), LOGS_STAGING)] = LOGS_STAGING.name
         made[wh.write_new(log_quarantine(logs), LOG_QUARANTINE)] = LOG_QUARANTINE.name
         made[wh.write_new(songs.where(F.col(STATUS) == LOADED), SONGS_STAGING)] = SONGS_STAGING.name

@@ -84,7 +84,9 @@ class Warehouse:
             laid = df.repartition(n, spec.bucket_by)
             return laid.write.format("parquet").bucketBy(n, spec.bucket_by).sortBy(spec.sort_by or spec.bucket_by)
         if spec.sort_by:
-            laid = df.repartitionByRange(spec.sort_by).sortWithinPartitions(spec.sort_by)
+            # Range partitioning samples its input before the write; reading
+            # materialized rows keeps that sample from re-running the plan.
+            laid = cut_lineage(df).repartitionByRange(spec.sort_by).sortWithinPartitions(spec.sort_by)
             return laid.write.format("parquet")
         return df.write.format("parquet")
 
@@ -109,11 +111,10 @@ class Warehouse:
             self.drop(name)
             self.spark.sql(f"ALTER TABLE {self.qualified(tmp)} RENAME TO {self.qualified(name)}")
 
-    def overwrite(self, df: DataFrame, spec: TableSpec) -> int:
-        """Replace a table's rows; return the number of rows written."""
+    def overwrite(self, df: DataFrame, spec: TableSpec) -> None:
+        """Replace a table's rows."""
         tmp = self.write_new(df, spec)
         self.publish({tmp: spec.name})
-        return self.row_count(spec.name)
 
     def append(self, df: DataFrame, spec: TableSpec) -> None:
         """Append rows with the table's layout; a failed job appends nothing."""

@@ -187,6 +187,27 @@ SONGPLAYS = TableSpec(
     bucket_by="start_time",
 )
 
+# Records a staging load could not load, with the reason.
+LOG_QUARANTINE = TableSpec(
+    "logs_quarantine",
+    (
+        Column("file_path", S),
+        Column("line_no", I),
+        Column("reason", S),
+        Column("column_name", S),
+        Column("line", S, width=2**31 - 1),
+    ),
+)
+SONG_QUARANTINE = TableSpec(
+    "songs_quarantine",
+    (
+        Column("file_path", S),
+        Column("reason", S),
+        Column("column_name", S),
+    ),
+)
+QUARANTINE_TABLES = (LOG_QUARANTINE, SONG_QUARANTINE)
+
 STAGING_TABLES = (SONGS_STAGING, LOGS_STAGING)
 STAR_TABLES = (USERS, SONGS, ARTISTS, TIME, SONGPLAYS)
 ALL_TABLES = STAGING_TABLES + STAR_TABLES

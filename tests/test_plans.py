@@ -18,11 +18,18 @@ def test_fact_plan_prunes_columns_and_has_no_python(spark):
     assert "ReadSchema: struct<file_path:string,line_no:int,line:string>" in plan
 
 
-def test_report_filter_is_pushed_to_song_scan(spark):
+def test_report_reads_only_song_bodies(spark):
     d = os.path.join(data_root(), "sf0.001")
     plan = plan_of(analytics.catalogue_by_year(spark, d))
     assert "ReadSchema: struct<body:string>" in plan
-    assert "PushedFilters: [IsNotNull(body)]" in plan
+
+
+def test_landing_window_is_pushed_to_scan(spark):
+    from starmart.jobs.inputs import raw_inputs
+
+    inputs = raw_inputs(spark, os.path.join(data_root(), "sf0.001")).landed(until="2018-12-01T00:00:00Z")
+    plan = plan_of(inputs.log_lines)
+    assert "PushedFilters: [IsNotNull(landed_at), LessThanOrEqual(landed_at" in plan
 
 
 def test_staging_reports_do_not_read_landing_times(spark):

@@ -218,3 +218,22 @@ def test_resumable_load_after_interruptions(spark):
     single = Warehouse.create(spark)
     etl.load_logs(single, inputs)
     assert sorted(map(tuple, final.collect()), key=str) == sorted(map(tuple, single.table("logs_staging").collect()), key=str)
+
+
+def test_reset_gives_seven_empty_tables_and_appends_keep_layout(spark):
+    from starmart.plans import ddl
+
+    wh = Warehouse.create(spark)
+    etl.run_etl(wh, make_inputs(spark))
+    ddl.reset_warehouse(wh)
+    ddl.reset_warehouse(wh)
+    tables = sorted(wh.tables())
+    assert tables == sorted(
+        ["songs_staging", "logs_staging", "users", "songs", "artists", "time", "songplays", "logs_quarantine", "songs_quarantine"]
+    )
+    assert all(wh.row_count(t) == 0 for t in tables)
+    cat = {(r["table_name"], r["column_name"]): r for r in ddl.catalog(wh).collect()}
+    assert cat[("songplays", "start_time")]["bucketed"] and cat[("time", "start_time")]["bucketed"]
+    assert cat[("songplays", "songplay_id")]["data_type"] == "bigint"
+    ddl.drop_tables(wh)
+    assert wh.tables() == []
