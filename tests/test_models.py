@@ -54,6 +54,5 @@ def test_churn_model_beats_threshold_on_held_out_users(spark):
 def test_upgrade_scores_only_free_users(spark):
     d = os.path.join(data_root(), "sf0.01")
     scores = learning.upgrade_propensity(spark, d)
-    current = analytics.users_current_level(spark, d)
     assert scores.where("upgrade_score < 0 OR upgrade_score > 1").count() == 0
     assert scores.count() > 0
