@@ -4,8 +4,8 @@ PageRank runs power iteration: each round joins the ranks to the weighted
 edges on the source node and sums contributions per target node. The edges
 are hash-partitioned on the source once and kept, and the ranks use the same
 partitioning, so a round shuffles only the contributions. The lineage is cut
-every few rounds, so the plan stays short and a lost executor recomputes at
-most a few rounds.
+every round, so the plan stays one round deep and a lost executor recomputes
+at most one round.
 """
 
 from __future__ import annotations
@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 from starmart.plans.warehouse import cut_lineage
 
 DAMPING = 0.85
-# Iterate until no rank changes by more than this fraction of itself.
-RELATIVE_TOLERANCE = 1e-8
+# Iterate until no rank changes by more than this fraction of itself; the
+# remaining error is a small multiple of it.
+RELATIVE_TOLERANCE = 1e-6
 MAX_ROUNDS = 300
-CUT_EVERY = 5
+# Edges per partition of the iterated tables: small graphs use few tasks.
+EDGES_PER_PARTITION = 200_000
+
 
 
 def pagerank(
@@ -38,26 +41,31 @@ def pagerank(
     """
     src = [f"src_{c}" for c in node_cols]
     dst = [f"dst_{c}" for c in node_cols]
-    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     edges = cut_lineage(edges)
+    most = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(1, min(most, -(-edges.count() // EDGES_PER_PARTITION)))
     nodes = (
         edges.select(*[F.col(s).alias(c) for s, c in zip(src, node_cols)])
         .unionByName(edges.select(*[F.col(d).alias(c) for d, c in zip(dst, node_cols)]))
         .distinct()
         .repartition(parts, *node_cols)
     )
-    nodes = cut_lineage(nodes)
+    nodes = cut_lineage(nodes, keep_partitioning=True)
     n = nodes.count()
     out_weight = edges.groupBy(*src).agg(F.sum(weight).alias("_out"))
     links = cut_lineage(
         edges.join(out_weight, src)
         .select(*[F.col(s).alias(c) for s, c in zip(src, node_cols)], *dst, (F.col(weight) / F.col("_out")).alias("_p"))
-        .repartition(parts, *node_cols)
+        .repartition(parts, *node_cols),
+        keep_partitioning=True,
     )
     has_out = out_weight.select(*[F.col(s).alias(c) for s, c in zip(src, node_cols)], F.lit(True).alias("_has_out"))
-    ranks = cut_lineage(nodes.join(has_out, node_cols, "left").select(
-        *node_cols, F.coalesce("_has_out", F.lit(False)).alias("_has_out"), F.lit(1.0 / n).alias("rank")
-    ))
+    ranks = cut_lineage(
+        nodes.join(has_out, node_cols, "left").select(
+            *node_cols, F.coalesce("_has_out", F.lit(False)).alias("_has_out"), F.lit(1.0 / n).alias("rank")
+        ),
+        keep_partitioning=True,
+    )
     base = (1.0 - damping) / n
     dangling = ranks.where(~F.col("_has_out")).agg(F.sum("rank")).first()[0] or 0.0
     for i in range(max_rounds):
@@ -72,7 +80,8 @@ def pagerank(
             (F.lit(base) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.lit(dangling / n))).alias("rank"),
             F.col("rank").alias("_old"),
         )
-        fresh = cut_lineage(fresh) if (i + 1) % CUT_EVERY == 0 else fresh.persist()
+        # Each round starts from materialized ranks, so plans stay one round deep.
+        fresh = cut_lineage(fresh, keep_partitioning=True)
         # One pass gives both the convergence test and the next round's dangling mass.
         stats = fresh.agg(
             F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")).alias("change"),

@@ -151,23 +151,32 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     return fallback
 
 
-def has_checkpoint_dir(spark: SparkSession) -> bool:
-    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+def shared_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The shared folder the cluster names for checkpoints, if any."""
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
+def cut_lineage(df: DataFrame, keep_partitioning: bool = False) -> DataFrame:
     """Materialize ``df`` and return a DataFrame that reads the materialized rows.
 
-    Uses a reliable checkpoint in the cluster's shared checkpoint folder, so
-    later stages survive lost executors and iterative plans stay short. Where
-    the session names no checkpoint folder, the rows are persisted (memory,
-    spilling to disk) instead.
+    Rows are written as Parquet under the cluster's shared checkpoint folder
+    and read back: columnar, compact, and durable when executors are lost,
+    and later plans start from the files instead of recomputing ``df``.
+    With ``keep_partitioning`` a reliable ``checkpoint()`` is used instead,
+    which keeps the rows' hash partitioning for later joins on the same key.
+    Where the session names no checkpoint folder, the rows are persisted
+    (memory, spilling to disk).
     """
     spark = df.sparkSession
-    if has_checkpoint_dir(spark):
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
-        return df.checkpoint(eager=True)
+    folder = shared_checkpoint_dir(spark)
+    if folder:
+        if keep_partitioning:
+            if not spark.sparkContext.getCheckpointDir():
+                spark.sparkContext.setCheckpointDir(folder)
+            return df.checkpoint(eager=True)
+        path = f"{folder.rstrip('/')}/tables/{_token()}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
     return kept
