@@ -48,7 +48,7 @@ def _text(v):
     return json.dumps(v, separators=(",", ":"))
 
 
-def reference_parse(text, columns, keys):
+def line_by_line_parse(text, columns, keys):
     """(status, reason, column, values) of one record, by the documented rules."""
     if BLANK_RE.fullmatch(text):
         return "blank", None, None, None
@@ -97,7 +97,7 @@ def _keys(paths):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_log_lines_match_reference(spark, folder):
+def test_log_lines_match_line_by_line_parser(spark, folder):
     base = os.path.join(data_root(), folder)
     lines = spark.read.parquet(os.path.join(base, "event_lines.parquet"))
     paths = json_paths(spark.read.parquet(os.path.join(base, "log_jsonpaths.parquet")), 18)
@@ -108,17 +108,17 @@ def test_log_lines_match_reference(spark, folder):
         seen[(r["file_path"], r["line_no"])] = r["line"]
     assert len(parsed) == len(seen)
     for row in parsed:
-        want = reference_parse(seen[(row["file_path"], row["line_no"])], LOGS_STAGING.columns, keys)
+        want = line_by_line_parse(seen[(row["file_path"], row["line_no"])], LOGS_STAGING.columns, keys)
         got_values = tuple(row[c] for c in LOGS_STAGING.names) if row["load_status"] == "loaded" else None
         assert (row["load_status"], row["reason"], row["column_name"], got_values) == want, row["line"]
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_song_files_match_reference(spark, folder):
+def test_song_files_match_line_by_line_parser(spark, folder):
     docs = spark.read.parquet(os.path.join(data_root(), folder, "song_files.parquet"))
     bodies = {r["file_path"]: r["body"] for r in docs.collect()}
     for row in parse_song_documents(docs).collect():
-        want = reference_parse(bodies[row["file_path"]], SONGS_STAGING.columns, SONGS_STAGING.names)
+        want = line_by_line_parse(bodies[row["file_path"]], SONGS_STAGING.columns, SONGS_STAGING.names)
         got_values = tuple(row[c] for c in SONGS_STAGING.names) if row["load_status"] == "loaded" else None
         assert (row["load_status"], row["reason"], row["column_name"], got_values) == want
 
