@@ -26,10 +26,6 @@ class NoInputFiles(RuntimeError):
     """Raised when a prefix that should hold input files holds none."""
 
 
-def read_parquet_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def log_lines(df: DataFrame) -> DataFrame:
     """Project a landing table to the log-line shape."""
     return df.select(*LINE_COLUMNS)
