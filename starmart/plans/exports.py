@@ -10,14 +10,14 @@ def export_by_month(df: DataFrame, path: str, ts: str = "start_time") -> None:
     """Write rows into ``path/year=YYYY/month=M/`` by the year and month of ``ts``.
 
     Only the months present in ``df`` are replaced; other month folders stay.
-    Rows are range-partitioned on ``ts`` first, so each task writes one
-    contiguous slice of time (a busy month spreads over many tasks) and the
-    files come out sorted for min/max skipping.
+    Rows are rebalanced on the month, so each task writes few folders while
+    adaptive execution splits a busy month over several tasks; files are
+    sorted on ``ts`` for min/max skipping.
     """
     (
         df.withColumn("year", F.year(ts))
         .withColumn("month", F.month(ts))
-        .repartitionByRange(ts)
+        .hint("rebalance", "year", "month")
         .sortWithinPartitions(ts)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -80,9 +80,15 @@ class Warehouse:
     # -- writing -----------------------------------------------------------
     def _writer(self, df: DataFrame, spec: TableSpec):
         if spec.bucket_by:
-            n = self.buckets
-            laid = df.repartition(n, spec.bucket_by)
-            return laid.write.format("parquet").bucketBy(n, spec.bucket_by).sortBy(spec.sort_by or spec.bucket_by)
+            # Rebalance on the bucket column: adaptive execution splits a
+            # partition holding a hot value over several tasks (a bucket may
+            # have several files) and merges small ones.
+            laid = df.hint("rebalance", spec.bucket_by)
+            return (
+                laid.write.format("parquet")
+                .bucketBy(self.buckets, spec.bucket_by)
+                .sortBy(spec.sort_by or spec.bucket_by)
+            )
         if spec.sort_by:
             # Range partitioning samples its input before the write; reading
             # materialized rows keeps that sample from re-running the plan.
