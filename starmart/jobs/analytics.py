@@ -208,3 +208,13 @@ def sample_events_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = cut_lineage(parsed_logs(spark, data_dir, landing_times=False).where("load_status = 'loaded'"))
     sample = sketches.sample_per_user(rows, "userId", ["file_path", "line_no"])
     return sample.select(*LOGS_STAGING.names)
+
+
+def quarantine_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined log lines per file day and reason, with the day's share."""
+    return reports.quarantine_trend(parsed_logs(spark, data_dir, landing_times=False))
+
+
+def catalogue_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, how many distinct played (song, artist) pairs the catalogue holds."""
+    return plays.catalogue_coverage(staged_logs(spark, data_dir), staged_songs(spark, data_dir))

@@ -233,3 +233,24 @@ def ambiguous_catalogue_matches(songs: DataFrame) -> DataFrame:
         .agg(F.array_sort(F.collect_set("song_id")).alias("song_ids"), F.count(F.lit(1)).alias("catalogue_rows"))
         .where(F.size("song_ids") >= 2)
     )
+
+
+def catalogue_coverage(logs: DataFrame, songs: DataFrame) -> DataFrame:
+    """Per 'YYYY-MM': distinct played (song, artist) pairs and the share the catalogue holds.
+
+    Guides catalogue acquisition: a falling share means listeners play more
+    songs the catalogue lacks.
+    """
+    pairs = (
+        star.plays(logs)
+        .where(F.col("ts").isNotNull() & F.col("song").isNotNull() & F.col("artist").isNotNull())
+        .select(C.month_label(F.col("ts")).alias("month"), "song", "artist")
+        .distinct()
+    )
+    keys = _catalogue_keys(songs).withColumn("_hit", F.lit(True))
+    marked = pairs.join(keys, (pairs["song"] == keys["title"]) & (pairs["artist"] == keys["artist_name"]), "left")
+    return (
+        marked.groupBy("month")
+        .agg(F.count(F.lit(1)).alias("played_pairs"), F.count_if(F.col("_hit").isNotNull()).alias("catalogued_pairs"))
+        .withColumn("coverage", F.col("catalogued_pairs") / F.col("played_pairs"))
+    )

@@ -119,3 +119,21 @@ def late_events_report(parsed_logs: DataFrame) -> DataFrame:
             "late_lines",
         )
     )
+
+
+def quarantine_trend(parsed_logs: DataFrame) -> DataFrame:
+    """Per file day and reason: quarantined lines, the day's non-blank lines, and the share.
+
+    Watches the log producer's health over time; days are those written in
+    the file names, so the report does not depend on any time zone.
+    """
+    rows = parsed_logs.where(F.col(STATUS) != BLANK).select(
+        F.to_date(F.regexp_extract("file_path", FILE_DATE, 1)).alias("file_date"), STATUS, REASON
+    )
+    totals = rows.groupBy("file_date").agg(F.count(F.lit(1)).alias("lines"))
+    bad = rows.where(F.col(STATUS) == QUARANTINED).groupBy("file_date", REASON).agg(
+        F.count(F.lit(1)).alias("quarantined")
+    )
+    return bad.join(totals, "file_date").select(
+        "file_date", REASON, "quarantined", "lines", (F.col("quarantined") / F.col("lines")).alias("share")
+    )
