@@ -218,3 +218,8 @@ def quarantine_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalogue_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, how many distinct played (song, artist) pairs the catalogue holds."""
     return plays.catalogue_coverage(staged_logs(spark, data_dir), staged_songs(spark, data_dir))
+
+
+def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: inactivity sessions and how many reached a play, a thumbs-up, a playlist add."""
+    return activity.session_funnel(staged_logs_once(spark, data_dir))

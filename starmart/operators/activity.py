@@ -83,8 +83,8 @@ def session_summary(logs: DataFrame) -> DataFrame:
     return agg.withColumn("duration_seconds", _millis_between(F.col("first_ts"), F.col("last_ts")) / 1000.0)
 
 
-def sessionize_by_inactivity(logs: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
-    """Sessions derived from event times: a gap over ``gap_minutes`` starts a new one."""
+def _inactivity_sessions(logs: DataFrame, gap_minutes: int) -> DataFrame:
+    """Rows with a user and a ts, numbered by inactivity session (``session_seq``)."""
     rows = _with_user_and_ts(logs).select("userId", "ts", "page", "sessionId")
     prev = with_previous(rows, ["userId"], ["ts"], ["ts"], time_bucket(F.col("ts")))
     starts = prev.withColumn(
@@ -95,7 +95,12 @@ def sessionize_by_inactivity(logs: DataFrame, gap_minutes: int = SESSION_GAP_MIN
             1,
         ).otherwise(0),
     )
-    numbered = running_sum(starts, ["userId"], ["ts"], "_start", time_bucket(F.col("ts")), "session_seq")
+    return running_sum(starts, ["userId"], ["ts"], "_start", time_bucket(F.col("ts")), "session_seq")
+
+
+def sessionize_by_inactivity(logs: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Sessions derived from event times: a gap over ``gap_minutes`` starts a new one."""
+    numbered = _inactivity_sessions(logs, gap_minutes)
     return numbered.groupBy(
         F.col("userId").alias("user_id"), F.col("session_seq").cast("int").alias("session_seq")
     ).agg(
@@ -295,3 +300,25 @@ def user_activity_features(events: DataFrame, exclude_pages: tuple[str, ...] = (
         (n(F.col("level") == "paid") / F.greatest(n(F.lit(True)), F.lit(1))).alias("paid_share"),
         F.bool_or(F.coalesce(page == CANCEL_PAGE, F.lit(False))).alias("churned"),
     )
+
+
+def session_funnel(logs: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Per day of session start: inactivity sessions and how many reached each step.
+
+    Steps are a song play, a thumbs-up and an add to playlist (pages compared
+    exactly), each counted once per session that has at least one such row.
+    """
+    numbered = _inactivity_sessions(logs, gap_minutes)
+    page = F.col("page")
+    sessions = numbered.groupBy("userId", "session_seq").agg(
+        F.min("ts").alias("_start"),
+        F.bool_or(F.coalesce(page == "NextSong", F.lit(False))).alias("_play"),
+        F.bool_or(F.coalesce(page == "Thumbs Up", F.lit(False))).alias("_up"),
+        F.bool_or(F.coalesce(page == "Add to Playlist", F.lit(False))).alias("_add"),
+    )
+    return sessions.groupBy(F.to_date("_start").alias("session_date")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if("_play").alias("with_play"),
+        F.count_if("_up").alias("with_thumbs_up"),
+        F.count_if("_add").alias("with_playlist_add"),
+    )
