@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmart.llm import bpe, mixing, quality_rules, simhash
+from starmart.llm import bpe, host_trust, mixing, quality_rules, sharding, simhash, site_templates, token_files
 from starmart.llm.digest_index import DigestIndex, drop_copies
 
 #: The open crawl and the curated sources share the corpus; English leads in both.
@@ -73,3 +74,41 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The token ids of every document."""
     return bpe.encode(docs, bpe.rank_file())
+
+
+def token_files_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """Start, length and checksum of every document as read back from the corpus's token files."""
+    files = token_files.write(_table(spark, folder, "documents"), token_files.tokenizer_file())
+    return token_files.read(spark, files).withColumnRenamed("key", "doc_id")
+
+
+def shard_placement(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard, slot, size and checksum of every document in eight equal shards, and its shard of nine."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    rows, shard = sharding.write_shards(docs, [1.0] * 8)
+    body = F.coalesce("text", F.lit(""))
+    placed = sharding.with_slots(
+        rows.select("doc_id", (F.octet_length(body) + 1).cast("long").alias("size"), F.crc32(body).alias("text_crc32"), F.col(shard).alias("shard"))
+    )
+    grown = sharding.shard_of(F.col("doc_id"), [1.0] * 9)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", F.col("slot").cast("long"), grown.alias("grown_shard"))
+
+
+#: The crawl's url rules: the longest that fits a url judges it.
+URL_RULES = [
+    host_trust.rule("allow", "com/"),
+    host_trust.rule("block", "example.com/en/"),
+    host_trust.rule("allow", "www.example.com/en/"),
+    host_trust.rule("block", "net/es/"),
+    host_trust.rule("block", "net/fr/"),
+]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule and verdict of every page's url."""
+    return host_trust.judge_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return site_templates.main_text(_table(spark, folder, "pages"))
