@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, host_trust, mixing, quality_rules, sharding, simhash, site_templates, token_files
+from starmart.llm import bpe, host_trust, mixing, pitman_yor, quality_rules, sharding, simhash, site_templates, token_files
 from starmart.llm.digest_index import DigestIndex, drop_copies
 
 #: The open crawl and the curated sources share the corpus; English leads in both.
@@ -112,3 +112,13 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return site_templates.main_text(_table(spark, folder, "pages"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a model learnt from four fifths of them."""
+    fold = lambda key: F.coalesce(F.crc32(F.col(key).cast("string")) % 5 == 1, F.lit(False))
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    model = pitman_yor.train(docs.where(~fold("doc_id")).select("text"))
+    return pitman_yor.score(docs, model).select(
+        "doc_id", fold("doc_id").alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
