@@ -15,16 +15,30 @@ from collections.abc import Callable
 REMEMBERED = 1_000_000
 
 _BEFORE_WORD = re.compile(r" (?=\S)")
+_BETWEEN_LINES = re.compile(r"(?<=\S)\n(?=\S)")
+_ENDINGS = frozenset(".,;:!?")
 
 
 class _Encoded(dict):
-    """Bytes of the ids of each piece, computed when first asked for."""
+    """Bytes of the ids of each piece, computed when first asked for.
 
-    def __init__(self, encode: Callable[[str], bytes], before: str):
-        self.encode, self.before = encode, before
+    A single newline between visible characters is a token of its own, and so
+    is the punctuation that ends a word; such pieces are put together from
+    their parts, which are far fewer.
+    """
+
+    def __init__(self, encode: Callable[[str], bytes], before: str, bare: _Encoded | None = None):
+        self.encode, self.before, self.bare = encode, before, self if bare is None else bare
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self[piece] = self.encode(self.before + piece)
+        head, *lines = _BETWEEN_LINES.split(piece)
+        if lines:  # almost always unique, so not worth remembering
+            return self[head] + b"".join(self.bare["\n"] + self.bare[line] for line in lines)
+        if len(piece) > 1 and piece[-1] in _ENDINGS and piece[-2].isalnum():
+            ids = self[piece[:-1]] + self.bare[piece[-1]]
+        else:
+            ids = self.encode(self.before + piece)
+        self[piece] = ids
         return ids
 
 
@@ -32,7 +46,8 @@ class PieceEncoder:
     """Encodes whole texts with ``encode``, which turns one piece into the bytes of its ids."""
 
     def __init__(self, encode: Callable[[str], bytes]):
-        self.first, self.later = _Encoded(encode, ""), _Encoded(encode, " ")
+        self.first = _Encoded(encode, "")
+        self.later = _Encoded(encode, " ", self.first)
 
     def __call__(self, text: str | None) -> bytes:
         if not text:
