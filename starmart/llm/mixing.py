@@ -86,7 +86,7 @@ def share_out(branches: DataFrame) -> DataFrame:
 def leaf_budgets(leaves: DataFrame, levels: list[str], plan: Plan) -> DataFrame:
     """Add ``budget`` to ``leaves``, which has the levels, ``path`` and ``tokens``."""
     total = leaves.agg(F.sum("tokens")).first()[0] or 0
-    parents = leaves.select(F.lit("").alias("parent"), F.lit(plan.share * total).alias("parent_budget")).distinct()
+    parents = None
     for depth in range(1, len(levels) + 1):
         branches = leaves.select(
             (F.lit("") if depth == 1 else _path(levels[: depth - 1])).alias("parent"),
@@ -96,7 +96,10 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], plan: Plan) -> DataFrame:
         )
         grouped = branches.where("open").groupBy("parent", "branch").agg(F.sum("room").alias("room"))
         weighted = grouped.withColumn("weight", _weight(F.col("branch"), plan.weights))
-        shared = share_out(weighted.join(parents, "parent"))
+        if parents is None:
+            shared = share_out(weighted.withColumn("parent_budget", F.lit(plan.share * total)))
+        else:
+            shared = share_out(weighted.join(parents, "parent"))
         parents = save(shared.select(F.col("branch").alias("parent"), F.col("budget").alias("parent_budget")))
     return leaves.join(parents.select(F.col("parent").alias("path"), F.col("parent_budget").alias("budget")), "path")
 
