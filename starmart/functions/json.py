@@ -72,6 +72,13 @@ def field_text(parsed: Column, path: str) -> Column:
     return F.variant_get(parsed, path, "string")
 
 
+def integer_text(parsed: Column, path: str) -> Column:
+    """Like ``field_text``, but a JSON decimal such as ``5.0`` keeps a point and so is no integer."""
+    kind = F.schema_of_variant(F.variant_get(parsed, path, "variant"))
+    text = field_text(parsed, path)
+    return F.when(kind.startswith("DECIMAL"), F.concat(text, F.lit(".0"))).otherwise(text)
+
+
 def _present(text: Column) -> Column:
     """True for text that holds more than white space; False for NULL."""
     return text.rlike(r"\S")

@@ -95,7 +95,9 @@ def _inactivity_sessions(logs: DataFrame, gap_minutes: int) -> DataFrame:
             1,
         ).otherwise(0),
     )
-    return running_sum(starts, ["userId"], ["ts"], "_start", time_bucket(F.col("ts")), "session_seq")
+    # Of rows with equal times, the one that starts the session comes first.
+    ordered = starts.withColumn("_follows", 1 - F.col("_start"))
+    return running_sum(ordered, ["userId"], ["ts", "_follows"], "_start", time_bucket(F.col("ts")), "session_seq")
 
 
 def sessionize_by_inactivity(logs: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:

@@ -26,12 +26,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.components import connected_components
 from starmart.plans.warehouse import cut_lineage
 
 MIN_SHARED = 3
 HEAVY_DEGREE = 1000
-CUT_EVERY = 4
-MAX_ROUNDS = 200
 
 
 def _triples(arr):
@@ -102,28 +101,6 @@ def coplay_links(user_artists: DataFrame, min_shared: int = MIN_SHARED, heavy_de
     return light_links.unionByName(star_links).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node") -> DataFrame:
-    """(node, component) with component the smallest node reachable from it.
-
-    ``nodes`` has one column named ``node``; ``edges`` has ``a`` and ``b``.
-    Each round a node takes the smallest label among itself and its
-    neighbours; it stops when no label changes.
-    """
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = cut_lineage(both.distinct())
-    labels = cut_lineage(nodes.select(F.col(node).alias("n"), F.col(node).alias("label")).distinct())
-    for i in range(MAX_ROUNDS):
-        offers = both.join(labels, both["a"] == labels["n"]).select(F.col("b").alias("n"), "label")
-        fresh = labels.unionByName(offers).groupBy("n").agg(F.min("label").alias("label"))
-        fresh = cut_lineage(fresh) if (i + 1) % CUT_EVERY == 0 else fresh.persist()
-        changed = fresh.alias("f").join(labels.alias("o"), "n").where(F.col("f.label") != F.col("o.label")).count()
-        labels.unpersist()
-        labels = fresh
-        if changed == 0:
-            break
-    return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
-
-
 def artist_components(fact: DataFrame, min_shared: int = MIN_SHARED, heavy_degree: int = HEAVY_DEGREE) -> DataFrame:
     """(artist_id, component_id, component_size) for every artist of the fact rows."""
     artists = fact.where(F.col("artist_id").isNotNull()).select(F.col("artist_id").alias("node")).distinct()

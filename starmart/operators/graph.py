@@ -19,7 +19,6 @@ DAMPING = 0.85
 # Iterate until no rank changes by more than this fraction of itself; the
 # remaining error is a small multiple of it.
 RELATIVE_TOLERANCE = 1e-6
-MAX_ROUNDS = 300
 # Edges per partition of the iterated tables: small graphs use few tasks.
 EDGES_PER_PARTITION = 200_000
 
@@ -31,7 +30,6 @@ def pagerank(
     weight: str,
     damping: float = DAMPING,
     tolerance: float = RELATIVE_TOLERANCE,
-    max_rounds: int = MAX_ROUNDS,
 ) -> DataFrame:
     """Rank of every node of a weighted directed graph; ranks sum to 1.
 
@@ -68,7 +66,7 @@ def pagerank(
     )
     base = (1.0 - damping) / n
     dangling = ranks.where(~F.col("_has_out")).agg(F.sum("rank")).first()[0] or 0.0
-    for i in range(max_rounds):
+    while True:  # the change shrinks by the damping factor each round
         contrib = (
             ranks.join(links, node_cols)
             .groupBy(*[F.col(d).alias(c) for d, c in zip(dst, node_cols)])
@@ -90,6 +88,6 @@ def pagerank(
         ranks.unpersist()
         ranks = fresh.drop("_old")
         dangling = stats["dangling"] or 0.0
-        if stats["change"] is not None and stats["change"] < tolerance:
+        if stats["change"] is None or stats["change"] < tolerance:
             break
     return ranks.select(*node_cols, "rank")

@@ -208,7 +208,9 @@ def match_rate_by_day(logs: DataFrame, songs: DataFrame) -> DataFrame:
 
 
 def _normal(c):
-    return F.lower(F.regexp_replace(c, SURROUNDING_SPACE, ""))
+    """Without outer blanks and in simple lower case: each character by itself, as one character."""
+    letters = F.split(F.regexp_replace(c, SURROUNDING_SPACE, ""), "")
+    return F.array_join(F.transform(letters, lambda letter: F.substring(F.lower(letter), 1, 1)), "")
 
 
 def near_miss_matches(logs: DataFrame, songs: DataFrame) -> DataFrame:

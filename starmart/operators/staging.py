@@ -46,10 +46,17 @@ def _typed_value(col, text: Column) -> tuple[Column, Column]:
     raise TypeError(f"unsupported staging type {dtype} for {col.name}")
 
 
-def parse_records(df: DataFrame, text_col: str, spec: TableSpec, paths: list[str]) -> DataFrame:
+def _field(parsed: Column, path: str, col, strict_integers: bool) -> Column:
+    if strict_integers and isinstance(col.dtype, (T.IntegerType, T.TimestampNTZType)):
+        return J.integer_text(parsed, path)
+    return J.field_text(parsed, path)
+
+
+def parse_records(df: DataFrame, text_col: str, spec: TableSpec, paths: list[str], strict_integers: bool = True) -> DataFrame:
     """Parse ``text_col`` of every row into ``spec``'s columns.
 
-    Returns the other input columns, the staging columns, and ``load_status``,
+    With ``strict_integers`` a number with a point, even ``5.0``, does not fit
+    an integer column. Returns the other input columns, the staging columns, and ``load_status``,
     ``reason`` and ``column_name`` describing the outcome.
     """
     if len(paths) != len(spec.columns):
@@ -68,7 +75,7 @@ def parse_records(df: DataFrame, text_col: str, spec: TableSpec, paths: list[str
         "_text",
         "_blank",
         J.is_single_object(F.col("_text"), F.col("_v")).alias("_object"),
-        *[J.field_text(F.col("_v"), p).alias(f"_t{i}") for i, p in enumerate(paths)],
+        *[_field(F.col("_v"), p, c, strict_integers).alias(f"_t{i}") for i, (p, c) in enumerate(zip(paths, spec.columns))],
     )
 
     # Step 2: coerce each text to its column type and note its problem, if any.
@@ -114,31 +121,21 @@ def parse_records(df: DataFrame, text_col: str, spec: TableSpec, paths: list[str
     return ranked.select(*carry, F.inline(F.array(record)))
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (file_path, line_no); a redelivered copy of a line is one line.
+def parse_log_lines(lines: DataFrame, paths: list[str]) -> DataFrame:
+    """Log lines (file_path, line_no, [landed_at,] line) parsed into staging columns.
 
-    Copies of a line are equal in every column, so whole-row DISTINCT keeps
-    exactly one of them. It runs as a hash aggregate that combines copies
-    map-side first; the grouping key is close to unique, so no reducer
-    receives a hot group.
+    A redelivered copy of a line (same file and line number) is one line.
+    Copies are removed after the parse, so the shuffle carries only the
+    columns that the job goes on to use, not the raw text.
     """
-    return lines.distinct()
-
-
-def parse_log_lines(lines: DataFrame, paths: list[str]) -> DataFrame:
-    """Log lines (file_path, line_no, [landed_at,] line) parsed into staging columns."""
-    return parse_records(distinct_lines(lines), "line", LOGS_STAGING, paths)
+    return parse_records(lines, "line", LOGS_STAGING, paths).dropDuplicates(["file_path", "line_no"])
 
 
 def parse_song_documents(docs: DataFrame, paths: list[str] | None = None) -> DataFrame:
     """Catalogue documents (file_path, landed_at, body) parsed by key name."""
     if paths is None:
         paths = [f"$['{n}']" for n in SONGS_STAGING.names]
-    return parse_records(docs, "body", SONGS_STAGING, paths)
-
-
-def loaded_rows(parsed: DataFrame, spec: TableSpec) -> DataFrame:
-    return parsed.where(F.col(STATUS) == LOADED).select(*spec.names)
+    return parse_records(docs, "body", SONGS_STAGING, paths, strict_integers=False)
 
 
 def log_quarantine(parsed: DataFrame) -> DataFrame:

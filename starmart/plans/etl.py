@@ -15,10 +15,10 @@ derive from it.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
@@ -36,6 +36,8 @@ from starmart.operators.staging import (
     parse_song_documents,
     song_quarantine,
 )
+from starmart.sources import NoInputFiles
+from starmart.storage import drop, save
 from starmart.plans.warehouse import Warehouse, dynamic_partition_overwrite
 from starmart.schema import (
     ARTISTS,
@@ -97,26 +99,34 @@ def _slim(parsed: DataFrame, text_col: str) -> DataFrame:
 def _write_parsed(wh: Warehouse, parsed: DataFrame, spec: TableSpec, quarantine, q_spec, mode: str):
     """Write loaded rows and quarantined records from one parse.
 
-    The parse is kept (memory, spilling to disk) between the two writes, so
-    the JSON is parsed once; raw text is kept only for quarantined records.
+    The parse is saved between the two writes, so the JSON is parsed once; raw
+    text is kept only for quarantined records.
     """
     text_col = "line" if "line" in parsed.columns else "body"
-    parsed = _slim(parsed, text_col).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = save(_slim(parsed, text_col))
     try:
         wh.write(parsed.where(F.col(STATUS) == LOADED).select(*spec.names), spec, mode)
         wh.write(quarantine(parsed), q_spec, mode)
     finally:
-        parsed.unpersist()
+        drop(parsed)
+
+
+def _require_files(rows: DataFrame, what: str) -> None:
+    """Stop before anything is written if the input holds no files."""
+    if rows.isEmpty():
+        raise NoInputFiles(f"the {what} input holds no files")
 
 
 def load_logs(wh: Warehouse, inputs: Inputs, mode: str = "overwrite") -> None:
     """Load log lines into ``logs_staging`` and bad lines into ``logs_quarantine``."""
+    _require_files(inputs.log_lines, "log")
     parsed = parse_log_lines(inputs.log_lines, inputs.log_paths)
     _write_parsed(wh, parsed, LOGS_STAGING, log_quarantine, LOG_QUARANTINE, mode)
 
 
 def load_songs(wh: Warehouse, inputs: Inputs, mode: str = "overwrite") -> None:
     """Load song files into ``songs_staging`` and bad files into ``songs_quarantine``."""
+    _require_files(inputs.song_documents, "catalogue")
     parsed = parse_song_documents(inputs.song_documents)
     _write_parsed(wh, parsed, SONGS_STAGING, song_quarantine, SONG_QUARANTINE, mode)
 
@@ -227,8 +237,8 @@ def run_etl_append(wh: Warehouse, inputs: Inputs) -> DataFrame:
     each builder appends what it builds from that batch, so every table grows
     by exactly one run's rows. Fact ids continue above the largest one.
     """
-    logs = parse_log_lines(inputs.log_lines, inputs.log_paths).persist(StorageLevel.MEMORY_AND_DISK)
-    songs = parse_song_documents(inputs.song_documents).persist(StorageLevel.MEMORY_AND_DISK)
+    logs = save(parse_log_lines(inputs.log_lines, inputs.log_paths))
+    songs = save(parse_song_documents(inputs.song_documents))
     try:
         wh.append(logs.where(F.col(STATUS) == LOADED), LOGS_STAGING)
         wh.append(log_quarantine(logs), LOG_QUARANTINE)
@@ -241,8 +251,8 @@ def run_etl_append(wh: Warehouse, inputs: Inputs) -> DataFrame:
             mode="append",
         )
     finally:
-        logs.unpersist()
-        songs.unpersist()
+        drop(logs)
+        drop(songs)
     return audit_row_counts(wh)
 
 
@@ -255,14 +265,14 @@ def safe_refresh(wh: Warehouse, inputs: Inputs) -> DataFrame:
     """
     made: dict[str, str] = {}
     try:
-        logs = _slim(parse_log_lines(inputs.log_lines, inputs.log_paths), "line").persist(StorageLevel.MEMORY_AND_DISK)
-        songs = _slim(parse_song_documents(inputs.song_documents), "body").persist(StorageLevel.MEMORY_AND_DISK)
+        logs = save(_slim(parse_log_lines(inputs.log_lines, inputs.log_paths), "line"))
+        songs = save(_slim(parse_song_documents(inputs.song_documents), "body"))
         made[wh.write_new(logs.where(F.col(STATUS) == LOADED), LOGS_STAGING)] = LOGS_STAGING.name
         made[wh.write_new(log_quarantine(logs), LOG_QUARANTINE)] = LOG_QUARANTINE.name
         made[wh.write_new(songs.where(F.col(STATUS) == LOADED), SONGS_STAGING)] = SONGS_STAGING.name
         made[wh.write_new(song_quarantine(songs), SONG_QUARANTINE)] = SONG_QUARANTINE.name
-        logs.unpersist()
-        songs.unpersist()
+        drop(logs)
+        drop(songs)
         staged = {v: k for k, v in made.items()}
         rows = star_rows(wh.table(staged[LOGS_STAGING.name]), wh.table(staged[SONGS_STAGING.name]))
         for spec in BUILD_ORDER:
@@ -288,10 +298,13 @@ LEDGER = TableSpec(
 
 
 def _not_yet_loaded(wh: Warehouse, df: DataFrame, source: str) -> DataFrame:
+    """Rows of files that no earlier run loaded; the scan skips what landed before the last one."""
     if not wh.exists(LEDGER.name):
         return df
-    done = wh.table(LEDGER.name).where(F.col("source") == source).select("file_path")
-    return df.join(done, "file_path", "left_anti")
+    done = wh.table(LEDGER.name).where(F.col("source") == source)
+    since = done.agg(F.max("landed_at")).first()[0]
+    fresh = df if since is None else df.where(F.col("landed_at") >= F.lit(since))
+    return fresh.join(done.select("file_path"), "file_path", "left_anti")
 
 
 def _append_new_distinct(wh: Warehouse, rows: DataFrame, spec: TableSpec) -> None:
@@ -326,8 +339,8 @@ def incremental_load(wh: Warehouse, inputs: Inputs) -> DataFrame:
     if first_run:
         run_etl(wh, batch)
     else:
-        logs = parse_log_lines(batch.log_lines, batch.log_paths).persist(StorageLevel.MEMORY_AND_DISK)
-        songs = parse_song_documents(batch.song_documents).persist(StorageLevel.MEMORY_AND_DISK)
+        logs = save(parse_log_lines(batch.log_lines, batch.log_paths))
+        songs = save(parse_song_documents(batch.song_documents))
         try:
             new_logs = logs.where(F.col(STATUS) == LOADED).select(*LOGS_STAGING.names)
             new_songs = songs.where(F.col(STATUS) == LOADED).select(*SONGS_STAGING.names)
@@ -347,8 +360,8 @@ def incremental_load(wh: Warehouse, inputs: Inputs) -> DataFrame:
             wh.append(new_songs, SONGS_STAGING)
             wh.append(song_quarantine(songs), SONG_QUARANTINE)
         finally:
-            logs.unpersist()
-            songs.unpersist()
+            drop(logs)
+            drop(songs)
     files = batch.log_lines.select("file_path", "landed_at", F.lit("log").alias("source")).distinct().unionByName(
         batch.song_documents.select("file_path", "landed_at", F.lit("song").alias("source"))
     )
@@ -361,20 +374,15 @@ def incremental_load(wh: Warehouse, inputs: Inputs) -> DataFrame:
 LOAD_LEDGER = TableSpec(
     "log_load_ledger",
     (
+        Column("file_path", T.StringType(), required=True),
         Column("load_batch", T.StringType(), required=True),
-        Column("lines", T.LongType()),
     ),
 )
 BATCH_COLUMN = "load_batch"
 
 
-def file_week(file_path: F.Column) -> F.Column:
-    """The Monday of the week a log file covers, from the date in its name.
-
-    Files are loaded a week at a time: every file falls in exactly one batch.
-    """
-    day = F.to_date(F.regexp_extract(file_path, r"(\d{4}-\d{2}-\d{2})", 1))
-    return F.date_format(F.date_trunc("week", day), "yyyy-MM-dd")
+def _landing_week(landed_at: F.Column) -> F.Column:
+    return F.date_trunc("week", landed_at)
 
 
 def _ensure_batched_table(wh: Warehouse, spec: TableSpec) -> None:
@@ -392,33 +400,37 @@ def _replace_batch(wh: Warehouse, df: DataFrame, spec: TableSpec, batch: str) ->
 
 
 def resumable_log_load(wh: Warehouse, inputs: Inputs, after_write=None) -> DataFrame:
-    """Load the log one week of files at a time, so an interrupted load can resume.
-
-    Each batch (the files of one week) replaces its own partition of
-    ``logs_staging`` and ``logs_quarantine`` and is then recorded in a ledger.
-    A restart skips recorded batches; a batch interrupted before its ledger
-    row is loaded again and overwrites its partition, so no line is lost or
-    doubled. ``after_write(batch)`` runs between a batch's write and its
-    ledger row. Returns the staging rows.
+    """Load the log files that are not loaded yet, so an interrupted load can resume.
+
+    A ledger lists every committed file. The others are loaded in batches, one
+    per week of landing, which the scan can select by ``landed_at``. A batch
+    is a partition of its own in ``logs_staging`` and ``logs_quarantine``,
+    numbered after the batches that the week already has. Its files enter the
+    ledger after its rows are written; a batch interrupted before that is
+    loaded again under the same number and replaces itself. A file that lands
+    later is simply not in the ledger. ``after_write(batch)`` runs between a
+    batch's write and its ledger rows. Returns the staging rows.
     """
     _ensure_batched_table(wh, LOGS_STAGING)
     _ensure_batched_table(wh, LOG_QUARANTINE)
-    lines = inputs.log_lines.withColumn(BATCH_COLUMN, file_week(F.col("file_path")))
-    days = [r[0] for r in lines.select(BATCH_COLUMN).distinct().orderBy(BATCH_COLUMN).collect()]
-    done = set()
-    if wh.exists(LOAD_LEDGER.name):
-        done = {r[0] for r in wh.table(LOAD_LEDGER.name).select("load_batch").collect()}
-    for day in days:
-        if day in done:
-            continue
-        batch = lines.where(F.col(BATCH_COLUMN) == day).drop(BATCH_COLUMN)
-        parsed = parse_log_lines(batch, inputs.log_paths).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            _replace_batch(wh, parsed.where(F.col(STATUS) == LOADED), LOGS_STAGING, day)
-            _replace_batch(wh, log_quarantine(parsed), LOG_QUARANTINE, day)
-            if after_write is not None:
-                after_write(day)
-            wh.append(parsed.agg(F.lit(day).alias("load_batch"), F.count(F.lit(1)).alias("lines")), LOAD_LEDGER)
-        finally:
-            parsed.unpersist()
+    if not wh.exists(LOAD_LEDGER.name):
+        wh.append(wh.spark.createDataFrame([], "file_path string, load_batch string"), LOAD_LEDGER)
+    done = wh.table(LOAD_LEDGER.name)
+    lines = inputs.log_lines
+    pending = lines.select("file_path", "landed_at").distinct().join(done, "file_path", "left_anti")
+    weeks = [r[0] for r in pending.select(_landing_week(F.col("landed_at")).alias("week")).distinct().orderBy("week").collect()]
+    for week in weeks:
+        until = week + dt.timedelta(days=7)
+        landed = lines.where((F.col("landed_at") >= F.lit(week)) & (F.col("landed_at") < F.lit(until)))
+        label = f"{week:%Y-%m-%d}"
+        earlier = done.where(F.col("load_batch").startswith(label)).select("load_batch").distinct().count()
+        batch = f"{label}-{earlier}"
+        parsed = save(parse_log_lines(landed.join(done, "file_path", "left_anti"), inputs.log_paths))
+        _replace_batch(wh, parsed.where(F.col(STATUS) == LOADED), LOGS_STAGING, batch)
+        _replace_batch(wh, log_quarantine(parsed), LOG_QUARANTINE, batch)
+        if after_write is not None:
+            after_write(batch)
+        wh.append(parsed.select("file_path", F.lit(batch).alias("load_batch")).distinct(), LOAD_LEDGER)
+        drop(parsed)
+        done = wh.table(LOAD_LEDGER.name)
     return wh.table(LOGS_STAGING.name).select(*LOGS_STAGING.names)

@@ -20,12 +20,12 @@ from __future__ import annotations
 import uuid
 from contextlib import contextmanager, suppress
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.quality import guard_not_null
 from starmart.schema import TableSpec
+from starmart.storage import save, shared_folder
 
 TEMP_MARK = "__new_"
 
@@ -78,6 +78,14 @@ class Warehouse:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
 
     # -- writing -----------------------------------------------------------
+    def _buckets_of(self, spec: TableSpec) -> int:
+        """Bucket count of the published table, so appends from any session fit; else this warehouse's own."""
+        if self.exists(spec.name):
+            facts = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(spec.name)}").where("col_name = 'Num Buckets'").first()
+            if facts is not None:
+                return int(facts["data_type"])
+        return self.buckets
+
     def _writer(self, df: DataFrame, spec: TableSpec):
         if spec.bucket_by:
             # Rebalance on the bucket column: adaptive execution splits a
@@ -86,7 +94,7 @@ class Warehouse:
             laid = df.hint("rebalance", spec.bucket_by)
             return (
                 laid.write.format("parquet")
-                .bucketBy(self.buckets, spec.bucket_by)
+                .bucketBy(self._buckets_of(spec), spec.bucket_by)
                 .sortBy(spec.sort_by or spec.bucket_by)
             )
         if spec.sort_by:
@@ -142,50 +150,20 @@ class Warehouse:
         return self.table(name).agg(F.max(column)).first()[0]
 
 
-def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """The shared folder the cluster names for checkpoints.
-
-    Read from ``spark.checkpoint.dir``; ``fallback`` is used, and set on the
-    context, only when the session has none (as in local tests).
-    """
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured
-    if fallback is None:
-        raise RuntimeError("spark.checkpoint.dir is not set and no fallback was given")
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
-
-
-def shared_checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names for checkpoints, if any."""
-    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-
-
 def cut_lineage(df: DataFrame, keep_partitioning: bool = False) -> DataFrame:
     """Materialize ``df`` and return a DataFrame that reads the materialized rows.
 
-    Rows are written as Parquet under the cluster's shared checkpoint folder
-    and read back: columnar, compact, and durable when executors are lost,
-    and later plans start from the files instead of recomputing ``df``.
-    With ``keep_partitioning`` a reliable ``checkpoint()`` is used instead,
-    which keeps the rows' hash partitioning for later joins on the same key.
-    Where the session names no checkpoint folder, the rows are persisted
-    (memory, spilling to disk).
+    Rows are written as Parquet in the cluster's shared folder and read back:
+    compact, durable when executors are lost, and later plans start from the
+    files. With ``keep_partitioning`` a reliable ``checkpoint()`` is used
+    instead, which keeps the rows' hash partitioning for joins on the same key.
     """
-    spark = df.sparkSession
-    folder = shared_checkpoint_dir(spark)
-    if folder:
-        if keep_partitioning:
-            if not spark.sparkContext.getCheckpointDir():
-                spark.sparkContext.setCheckpointDir(folder)
-            return df.checkpoint(eager=True)
-        path = f"{folder.rstrip('/')}/tables/{_token()}"
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+    if not keep_partitioning:
+        return save(df)
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_folder(df.sparkSession))
+    return df.checkpoint(eager=True)
 
 
 @contextmanager

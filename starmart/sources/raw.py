@@ -15,7 +15,7 @@ never turn into columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 LINE_COLUMNS = ("file_path", "line_no", "landed_at", "line")
@@ -50,20 +50,25 @@ def _whole_files(spark: SparkSession, prefix: str) -> DataFrame:
 def scan_log_files(spark: SparkSession, prefix: str) -> DataFrame:
     """Every line of every file below ``prefix``, with its 1-based line number.
 
-    Each file is one task's input, so line numbers are exact; log files are
-    written per day and shard, which keeps any one file small.
+    Large files are read in blocks by several tasks. Lines are numbered within
+    their block, and the line counts of the file's earlier blocks are added;
+    there is one such count per block, so they are small.
     """
-    files = _whole_files(spark, prefix).select(
-        "file_path", "landed_at", F.split("value", r"\r?\n").alias("lines")
-    )
-    exploded = files.select(
-        "file_path", "landed_at", F.size("lines").alias("n"), F.posexplode("lines").alias("pos", "line")
-    )
-    # A final newline ends the last line; it does not start another one.
-    trailing = (F.col("pos") == F.col("n") - 1) & (F.col("line") == "")
-    return exploded.where(~trailing).select(
-        "file_path", (F.col("pos") + 1).cast("int").alias("line_no"), "landed_at", "line"
+    text = spark.read.option("recursiveFileLookup", "true").text(prefix)
+    if text.rdd.getNumPartitions() == 0:
+        raise NoInputFiles(f"no input files below {prefix}")
+    block = ["file_path", "block_start"]
+    lines = text.select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.monotonically_increasing_id().alias("at"),
+        F.col("value").alias("line"),
     )
+    blocks = lines.groupBy(*block).agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.select(*block, (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return lines.join(starts, block).select("file_path", (F.col("at") + F.col("shift")).cast("int").alias("line_no"), "landed_at", "line")
 
 
 def scan_documents(spark: SparkSession, prefix: str) -> DataFrame:

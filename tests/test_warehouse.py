@@ -9,7 +9,7 @@ from starmart.plans import etl, exports, history
 from starmart.plans.warehouse import Warehouse
 from starmart.operators import activity, plays
 from starmart.schema import LOGS_STAGING, SONGPLAYS, TIME
-from starmart.sources import key_paths
+from starmart.sources import NoInputFiles, key_paths
 
 PATHS = key_paths(LOGS_STAGING.names)
 PATHS[5] = "$['lastName']"
@@ -237,3 +237,33 @@ def test_reset_gives_seven_empty_tables_and_appends_keep_layout(spark):
     assert cat[("songplays", "songplay_id")]["data_type"] == "bigint"
     ddl.drop_tables(wh)
     assert wh.tables() == []
+
+
+def test_empty_input_fails_and_keeps_the_tables(spark):
+    wh = Warehouse.create(spark)
+    inputs = make_inputs(spark)
+    etl.load_staging(wh, inputs)
+    before = wh.row_count("logs_staging"), wh.row_count("songs_staging")
+    none = etl.Inputs(inputs.log_lines.limit(0), PATHS, inputs.song_documents.limit(0))
+    for load in (etl.load_logs, etl.load_songs):
+        with pytest.raises(NoInputFiles):
+            load(wh, none)
+    assert (wh.row_count("logs_staging"), wh.row_count("songs_staging")) == before
+
+
+def test_resumable_load_takes_files_that_land_later(spark):
+    first = make_inputs(spark, log_file="log_data/2018/11/2018-11-12-events-0000.json")
+    late = make_inputs(spark, EVENTS[:2], log_file="log_data/2018/11/2018-11-12-events-0001.json", landed=LANDED - dt.timedelta(hours=1))
+    wh = Warehouse.create(spark)
+    assert etl.resumable_log_load(wh, first).count() == 6
+    both = etl.Inputs(first.log_lines.unionByName(late.log_lines), PATHS, first.song_documents)
+    assert etl.resumable_log_load(wh, both).count() == 8
+    assert etl.resumable_log_load(wh, both).count() == 8
+
+
+def test_append_from_a_session_with_other_settings(spark):
+    wh = Warehouse.create(spark, buckets=3)
+    etl.run_etl(wh, make_inputs(spark))
+    rows = wh.row_count("time")
+    etl.run_etl_append(Warehouse.open(spark, wh.database, buckets=5), make_inputs(spark))
+    assert wh.row_count("time") == 2 * rows
