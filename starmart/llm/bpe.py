@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.pieces import PieceEncoder
+from starmart.llm.pieces import PieceEncoder, small_batches
 
 #: The split pattern that belongs to the rank files, as their publisher states it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -104,7 +104,7 @@ def _encoder(content: bytes, pattern: str) -> PieceEncoder:
         ids = [i for word in split(piece) for i in merge_word(word.encode(), ranks)]
         return np.array(ids, "<u4").tobytes()
 
-    return PieceEncoder(encode)
+    return PieceEncoder(encode, remembered=500_000)
 
 
 @lru_cache(maxsize=2)
@@ -120,7 +120,7 @@ def encode(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value, pattern)
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = [encoder(t.as_py()) for t in batch.column(1)]
             counts = pa.array([len(i) // 4 for i in ids], pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), counts, pa.array(ids, pa.binary())], names=[key, "n_tokens", "ids"])
@@ -135,7 +135,7 @@ def decode(encoded: DataFrame, ranks: bytes, key: str = "doc_id") -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = _vocabulary(shared.value).__getitem__
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = [b"".join(map(token, np.frombuffer(i.as_py(), "<u4").tolist())) for i in batch.column(2)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=[key, "n_tokens", "ids", "decoded"])
 

@@ -3,16 +3,16 @@
 Byte-level BPE never merges across the space before a word, so a text's ids
 are the ids of its pieces, cut before every single space that a visible
 character follows. Words repeat, so each worker remembers the pieces it has
-encoded. The memory is emptied when it holds ``REMEMBERED`` pieces; results do
-not depend on it.
+encoded. The memory is emptied when it holds a set number of pieces; results
+do not depend on it.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
-REMEMBERED = 1_000_000
+import pyarrow as pa
 
 _BEFORE_WORD = re.compile(r" (?=\S)")
 _BETWEEN_LINES = re.compile(r"(?<=\S)\n(?=\S)")
@@ -45,7 +45,8 @@ class _Encoded(dict):
 class PieceEncoder:
     """Encodes whole texts with ``encode``, which turns one piece into the bytes of its ids."""
 
-    def __init__(self, encode: Callable[[str], bytes]):
+    def __init__(self, encode: Callable[[str], bytes], remembered: int):
+        self.remembered = remembered
         self.first = _Encoded(encode, "")
         self.later = _Encoded(encode, " ", self.first)
 
@@ -53,7 +54,14 @@ class PieceEncoder:
         if not text:
             return b""
         for known in (self.first, self.later):
-            if len(known) > REMEMBERED:
+            if len(known) > self.remembered:
                 known.clear()
         first, *later = _BEFORE_WORD.split(text)
         return self.first[first] + b"".join(map(self.later.__getitem__, later))
+
+
+def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, so that a task holds the results of few texts."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
