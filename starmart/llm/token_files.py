@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starmart.llm import huffman
-from starmart.llm.pieces import PieceEncoder
+from starmart.llm.pieces import PieceEncoder, small_batches
 from starmart.storage import drop, new_folder, save
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -64,10 +65,27 @@ def _encoder(content: bytes) -> PieceEncoder:
     tokenizer = Tokenizer.from_buffer(content)
     tokenizer.encode_special_tokens = True
 
+    model = tokenizer.model
+    letters = _byte_letters()
+
     def encode(piece: str) -> bytes:
-        return np.array(tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+        if piece.removeprefix(" ").isalpha():  # one word: the model alone gives the same ids sooner
+            word = piece.encode().decode("latin-1").translate(letters)
+            return array("I", [token.id for token in model.tokenize(word)]).tobytes()
+        return array("I", tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+
+    return PieceEncoder(encode, remembered=1_000_000)
+
 
-    return PieceEncoder(encode)
+def _byte_letters() -> dict[int, str]:
+    """The visible letter that stands for each byte in a byte-level vocabulary.
+
+    Printable Latin-1 characters stand for themselves, the other bytes for
+    the characters from U+0100 on, in order.
+    """
+    itself = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [byte for byte in range(256) if byte not in itself]
+    return {byte: chr(0x100 + i) for i, byte in enumerate(others)}
 
 
 def tokenized(docs: DataFrame, tokenizer: bytes, key: str, text: str, end_id: int) -> DataFrame:
@@ -78,7 +96,7 @@ def tokenized(docs: DataFrame, tokenizer: bytes, key: str, text: str, end_id: in
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = [np.frombuffer(encoder(t.as_py()) + end, "<u4").astype(width).tobytes() for t in batch.column(1)]
             checks = pa.array(map(zlib.crc32, ids), pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), checks, pa.array(ids, pa.binary())], names=["key", "check", "ids"])
