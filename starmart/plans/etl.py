@@ -259,29 +259,18 @@ def run_etl_append(wh: Warehouse, inputs: Inputs) -> DataFrame:
 def safe_refresh(wh: Warehouse, inputs: Inputs) -> DataFrame:
     """Rebuild all seven tables, publishing them only after all succeed.
 
-    Every table is written and checked under a temporary name; published
-    tables are replaced only when all seven exist. Any failure drops the
-    temporary tables and leaves the published ones untouched.
+    The new tables are written and checked in a database of their own, and one
+    catalog property turns readers to it, so they see the complete old set or
+    the complete new one. Any failure drops the new tables and leaves the
+    published ones untouched. The old set stays for jobs that still read it.
     """
-    made: dict[str, str] = {}
+    fresh = wh.next_set()
     try:
-        logs = save(_slim(parse_log_lines(inputs.log_lines, inputs.log_paths), "line"))
-        songs = save(_slim(parse_song_documents(inputs.song_documents), "body"))
-        made[wh.write_new(logs.where(F.col(STATUS) == LOADED), LOGS_STAGING)] = LOGS_STAGING.name
-        made[wh.write_new(log_quarantine(logs), LOG_QUARANTINE)] = LOG_QUARANTINE.name
-        made[wh.write_new(songs.where(F.col(STATUS) == LOADED), SONGS_STAGING)] = SONGS_STAGING.name
-        made[wh.write_new(song_quarantine(songs), SONG_QUARANTINE)] = SONG_QUARANTINE.name
-        drop(logs)
-        drop(songs)
-        staged = {v: k for k, v in made.items()}
-        rows = star_rows(wh.table(staged[LOGS_STAGING.name]), wh.table(staged[SONGS_STAGING.name]))
-        for spec in BUILD_ORDER:
-            made[wh.write_new(rows[spec.name], spec)] = spec.name
+        run_etl(fresh, inputs)
     except Exception:
-        for tmp in made:
-            wh.drop(tmp)
+        wh.spark.sql(f"DROP DATABASE `{fresh.database}` CASCADE")
         raise
-    wh.publish(made)
+    wh.switch_to(fresh)
     return audit_row_counts(wh)
 
 
@@ -307,20 +296,15 @@ def _not_yet_loaded(wh: Warehouse, df: DataFrame, source: str) -> DataFrame:
     return fresh.join(done.select("file_path"), "file_path", "left_anti")
 
 
-def _append_new_distinct(wh: Warehouse, rows: DataFrame, spec: TableSpec) -> None:
-    """Append the rows of ``rows`` that the table does not hold yet (NULLs equal).
+#: Tables that an incremental load extends.
+EXTENDED = (ARTISTS, SONGS, TIME, USERS, SONGPLAYS, LOGS_STAGING, LOG_QUARANTINE, SONGS_STAGING, SONG_QUARANTINE, LEDGER)
 
-    The new rows are first written to a table of their own, so the append
-    never reads the table it writes.
-    """
+
+def _new_distinct(wh: Warehouse, rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """The rows of ``rows`` that the table does not hold yet (NULLs equal)."""
     existing = wh.table(spec.name).select(*spec.names)
     cond = [rows[c].eqNullSafe(existing[c]) for c in spec.names]
-    fresh = rows.select(*spec.names).join(existing, cond, "left_anti")
-    tmp = wh.write_new(fresh, spec)
-    try:
-        wh.append(wh.table(tmp), spec)
-    finally:
-        wh.drop(tmp)
+    return rows.select(*spec.names).join(existing, cond, "left_anti")
 
 
 def incremental_load(wh: Warehouse, inputs: Inputs) -> DataFrame:
@@ -330,42 +314,44 @@ def incremental_load(wh: Warehouse, inputs: Inputs) -> DataFrame:
     matched against the whole catalogue plus the earlier plays matched against
     new catalogue rows; dimensions gain only rows they do not hold yet, so a
     late line for an old day still reaches ``time`` and ``songplays``.
-    Returns the new fact rows' count per table as ``audit_row_counts``.
+
+    All new rows, the ledger's included, are written aside first and appended
+    through a journal. A run that finds an unfinished one completes it before
+    it looks for new files, so a crash at any step neither loses nor doubles a
+    row. Returns ``audit_row_counts``.
     """
-    first_run = not wh.exists(LOGS_STAGING.name)
+    wh.finish_appends(EXTENDED)
     new_lines = _not_yet_loaded(wh, inputs.log_lines, "log")
     new_docs = _not_yet_loaded(wh, inputs.song_documents, "song")
     batch = Inputs(new_lines, inputs.log_paths, new_docs)
-    if first_run:
-        run_etl(wh, batch)
-    else:
-        logs = save(parse_log_lines(batch.log_lines, batch.log_paths))
-        songs = save(parse_song_documents(batch.song_documents))
-        try:
-            new_logs = logs.where(F.col(STATUS) == LOADED).select(*LOGS_STAGING.names)
-            new_songs = songs.where(F.col(STATUS) == LOADED).select(*SONGS_STAGING.names)
-            old_logs = wh.table(LOGS_STAGING.name)
-            old_songs = wh.table(SONGS_STAGING.name)
-            facts = star.fact_rows(new_logs, old_songs.unionByName(new_songs)).unionByName(
-                star.fact_rows(old_logs, new_songs)
-            )
-            fact_tmp = wh.write_new(star.with_surrogate_key(facts, "songplay_id", next_songplay_id(wh)), SONGPLAYS)
-            fresh = star_rows(new_logs, new_songs)
-            for spec in (ARTISTS, SONGS, TIME, USERS):
-                _append_new_distinct(wh, fresh[spec.name], spec)
-            wh.append(wh.table(fact_tmp), SONGPLAYS)
-            wh.drop(fact_tmp)
-            wh.append(new_logs, LOGS_STAGING)
-            wh.append(log_quarantine(logs), LOG_QUARANTINE)
-            wh.append(new_songs, SONGS_STAGING)
-            wh.append(song_quarantine(songs), SONG_QUARANTINE)
-        finally:
-            drop(logs)
-            drop(songs)
-    files = batch.log_lines.select("file_path", "landed_at", F.lit("log").alias("source")).distinct().unionByName(
-        batch.song_documents.select("file_path", "landed_at", F.lit("song").alias("source"))
+    files = new_lines.select("file_path", "landed_at", F.lit("log").alias("source")).distinct().unionByName(
+        new_docs.select("file_path", "landed_at", F.lit("song").alias("source"))
     )
-    wh.append(files, LEDGER)
+    if not wh.exists(LEDGER.name):
+        run_etl(wh, batch)
+        wh.overwrite(files, LEDGER)
+        return audit_row_counts(wh)
+    logs = save(parse_log_lines(batch.log_lines, batch.log_paths))
+    songs = save(parse_song_documents(batch.song_documents))
+    try:
+        new_logs = logs.where(F.col(STATUS) == LOADED).select(*LOGS_STAGING.names)
+        new_songs = songs.where(F.col(STATUS) == LOADED).select(*SONGS_STAGING.names)
+        old_logs = wh.table(LOGS_STAGING.name)
+        old_songs = wh.table(SONGS_STAGING.name)
+        facts = star.fact_rows(new_logs, old_songs.unionByName(new_songs)).unionByName(star.fact_rows(old_logs, new_songs))
+        fresh = star_rows(new_logs, new_songs)
+        rows = {spec: _new_distinct(wh, fresh[spec.name], spec) for spec in (ARTISTS, SONGS, TIME, USERS)} | {
+            SONGPLAYS: star.with_surrogate_key(facts, "songplay_id", next_songplay_id(wh)),
+            LOGS_STAGING: new_logs,
+            LOG_QUARANTINE: log_quarantine(logs),
+            SONGS_STAGING: new_songs,
+            SONG_QUARANTINE: song_quarantine(songs),
+            LEDGER: files,
+        }
+        wh.append_all({wh.write_new(df, spec): spec for spec, df in rows.items()})
+    finally:
+        drop(logs)
+        drop(songs)
     return audit_row_counts(wh)
 
 

@@ -13,33 +13,59 @@ that fails the write, and the physical layout:
 An overwrite never exposes a half-written or empty table: rows go to a new
 table under a temporary name and replace the published one only after the
 write job has succeeded. A failed write leaves the published table as it was.
+
+Two operations change several tables together. ``next_set`` and ``switch_to``
+build a whole new set of tables in a database of its own and turn readers to it
+by one catalog property. ``append_all`` journals its appends, so that
+``finish_appends`` can complete them after a crash.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Iterable, Mapping
 from contextlib import contextmanager, suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart.operators.quality import guard_not_null
-from starmart.schema import TableSpec
+from starmart.schema import Column, TableSpec
 from starmart.storage import save, shared_folder
 
 TEMP_MARK = "__new_"
 
+#: Database property that names the database holding the published tables.
+PUBLISHED = "published"
+
+#: Appends that belong together: where the rows wait, where they go, and the target's size before.
+JOURNAL = TableSpec(
+    "pending_appends",
+    (
+        Column("written", T.StringType(), required=True),
+        Column("target", T.StringType(), required=True),
+        Column("rows_before", T.LongType(), required=True),
+    ),
+)
+
 
 def _token() -> str:
     return uuid.uuid4().hex[:12]
 
 
 class Warehouse:
-    """A database of warehouse tables and the rules for writing them."""
+    """A database of warehouse tables and the rules for writing them.
 
-    def __init__(self, spark: SparkSession, database: str, buckets: int | None = None):
+    ``home`` is the name users know. ``database`` holds the tables; it is
+    looked up once, so a reader keeps to one complete set of tables.
+    """
+
+    def __init__(self, spark: SparkSession, home: str, buckets: int | None = None):
         self.spark = spark
-        self.database = database
+        self.home = home
+        self.database = self._published()
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     @classmethod
@@ -54,6 +80,26 @@ class Warehouse:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
         return cls(spark, database, buckets)
 
+    def _published(self) -> str:
+        facts = self.spark.sql(f"DESCRIBE DATABASE EXTENDED `{self.home}`").where("info_name = 'Properties'").first()
+        found = re.search(rf"\({PUBLISHED},([^)]+)\)", facts["info_value"] if facts else "")
+        return found.group(1) if found else self.home
+
+    def next_set(self) -> Warehouse:
+        """A new, empty database for the next set of tables."""
+        return Warehouse.create(self.spark, self.home, self.buckets)
+
+    def switch_to(self, other: Warehouse) -> Warehouse:
+        """Turn readers to the tables of ``other`` in one step.
+
+        Returns the set that was published until now. It stays complete for
+        jobs that still read it; drop its tables when they are done.
+        """
+        self.spark.sql(f"ALTER DATABASE `{self.home}` SET DBPROPERTIES ('{PUBLISHED}' = '{other.database}')")
+        before = Warehouse(self.spark, self.home, self.buckets)
+        before.database, self.database = self.database, other.database
+        return before
+
     def location(self) -> str:
         """The folder holding this database's tables."""
         return self.spark.catalog.getDatabase(self.database).locationUri
@@ -135,6 +181,28 @@ class Warehouse:
         guarded = guard_not_null(df, spec)
         self._writer(guarded, spec).mode("append").saveAsTable(self.qualified(spec.name))
 
+    def append_all(self, written: Mapping[str, TableSpec]) -> None:
+        """Append tables made by ``write_new`` to the published ones, all or, after a crash, all later."""
+        sizes = [(tmp, spec.name, self.row_count(spec.name) if self.exists(spec.name) else 0) for tmp, spec in written.items()]
+        self.overwrite(self.spark.createDataFrame(sizes, JOURNAL.ddl()), JOURNAL)
+        self.finish_appends(written.values())
+
+    def finish_appends(self, specs: Iterable[TableSpec]) -> None:
+        """Complete the appends that the journal lists; a target that has grown already is left alone."""
+        if not self.exists(JOURNAL.name):
+            return
+        by_name = {spec.name: spec for spec in specs}
+        pending = self.table(JOURNAL.name).collect()
+        for written, target, before in pending:
+            now = self.row_count(target) if self.exists(target) else 0
+            if now == before:
+                self.append(self.table(written), by_name[target])
+            elif now != before + self.row_count(written):
+                raise RuntimeError(f"{self.database}.{target} holds part of an interrupted append")
+        self.drop(JOURNAL.name)
+        for written, _, _ in pending:
+            self.drop(written)
+
     def write(self, df: DataFrame, spec: TableSpec, mode: str = "overwrite") -> None:
         if mode == "overwrite":
             self.overwrite(df, spec)

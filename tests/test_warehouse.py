@@ -123,6 +123,26 @@ def test_safe_refresh_keeps_old_tables_on_failure(spark):
     assert audit["songplays"] == 4
 
 
+def test_refresh_shows_readers_one_complete_set(spark, monkeypatch):
+    wh = Warehouse.create(spark)
+    etl.run_etl(wh, make_inputs(spark))
+    reader = Warehouse.open(spark, wh.home)
+    old = counts(etl.audit_row_counts(reader))
+
+    def broken(self, other):
+        raise OSError("the catalog is away")
+
+    with monkeypatch.context() as m:
+        m.setattr(Warehouse, "switch_to", broken)
+        with pytest.raises(OSError):
+            etl.safe_refresh(wh, make_inputs(spark, events=EVENTS[:1]))
+    assert counts(etl.audit_row_counts(Warehouse.open(spark, wh.home))) == old
+    new = counts(etl.safe_refresh(wh, make_inputs(spark, events=EVENTS[:1])))
+    assert new["logs_staging"] == 1
+    assert counts(etl.audit_row_counts(Warehouse.open(spark, wh.home))) == new
+    assert counts(etl.audit_row_counts(reader)) == old
+
+
 def test_strict_load_leaves_table_unchanged(spark):
     wh = Warehouse.create(spark)
     etl.strict_log_load(wh, make_inputs(spark))
@@ -134,13 +154,35 @@ def test_strict_load_leaves_table_unchanged(spark):
     assert wh.row_count("logs_staging") == 6
 
 
-def test_incremental_equals_full_run(spark):
+class Crash(Exception):
+    pass
+
+
+def crash_at(monkeypatch, method, call):
+    """Let ``Warehouse.method`` fail at the given call, counted from 0."""
+    real, calls = getattr(Warehouse, method), iter(range(1000))
+
+    def run(self, *args):
+        if next(calls) == call:
+            raise Crash()
+        return real(self, *args)
+
+    monkeypatch.setattr(Warehouse, method, run)
+
+
+#: Where the second load crashes: nowhere; before the journal; before the first, a middle and the last append; while tidying up.
+@pytest.mark.parametrize("method, call", [(None, 0), ("write_new", 7), ("append", 0), ("append", 5), ("append", 9), ("drop", 1)])
+def test_incremental_equals_full_run(spark, monkeypatch, method, call):
     early, late = dt.datetime(2018, 11, 20), dt.datetime(2018, 12, 5)
     a = make_inputs(spark, events=EVENTS[:3], landed=early, log_file="log_data/2018/11/2018-11-11-events.json")
     b = make_inputs(spark, events=EVENTS[3:], landed=late, log_file="log_data/2018/12/2018-12-04-events.json")
     both = etl.Inputs(a.log_lines.unionByName(b.log_lines), PATHS, a.song_documents)
     inc = Warehouse.create(spark)
     etl.incremental_load(inc, both.landed(until="2018-12-01T00:00:00Z"))
+    if method:
+        with monkeypatch.context() as m, pytest.raises(Crash):
+            crash_at(m, method, call)
+            etl.incremental_load(inc, both)
     etl.incremental_load(inc, both)
     full = Warehouse.create(spark)
     etl.run_etl(full, both)
