@@ -112,8 +112,6 @@ def merge_users_history(spark: SparkSession, data_dir: str) -> DataFrame:
     first = inputs.landed(until=FIRST_BATCH_UNTIL)
     later = inputs.landed(after=FIRST_BATCH_UNTIL)
     etl.load_logs(wh, first)
-    old_logs = wh.table(LOGS_STAGING.name)
-    history.build_history(wh, old_logs)
-    new_logs = etl.parse_log_lines(later.log_lines, later.log_paths).where("load_status = 'loaded'")
-    history.merge_history(wh, old_logs, new_logs)
+    history.build_history(wh, wh.table(LOGS_STAGING.name))
+    history.merge_batch(wh, etl.parse_log_lines(later.log_lines, later.log_paths).where("load_status = 'loaded'"))
     return history.history(wh)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.star import is_play
+from starmart.storage import save
 
 # Relative standard deviation asked of HyperLogLog++; the stated bound is 5%.
 LISTENER_RSD = 0.01
@@ -47,7 +48,7 @@ def approx_length_quantiles(logs: DataFrame) -> DataFrame:
 def approx_top_songs(logs: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """(song, artist) pairs with at least ``share`` of all plays, with play counts."""
     plays = logs.where(is_play() & F.col("song").isNotNull() & F.col("artist").isNotNull())
-    counts = plays.groupBy("song", "artist").agg(F.count(F.lit(1)).alias("plays"))
+    counts = save(plays.groupBy("song", "artist").agg(F.count(F.lit(1)).alias("plays")))
     total = counts.agg(F.sum("plays")).first()[0] or 0
     return counts.where(F.col("plays") >= F.lit(share * total))
 

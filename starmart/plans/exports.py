@@ -18,7 +18,7 @@ def export_by_month(df: DataFrame, path: str, ts: str = "start_time") -> None:
         df.withColumn("year", F.year(ts))
         .withColumn("month", F.month(ts))
         .hint("rebalance", "year", "month")
-        .sortWithinPartitions(ts)
+        .sortWithinPartitions("year", "month", ts)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year", "month")

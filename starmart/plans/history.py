@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starmart.operators.activity import level_runs
 from starmart.plans.warehouse import Warehouse, dynamic_partition_overwrite
 from starmart.schema import LOGS_STAGING
+from starmart.storage import drop, save
 
 HISTORY = "user_level_history"
 BUCKET = "user_bucket"
@@ -68,9 +69,20 @@ def merge_history(wh: Warehouse, old_logs: DataFrame, new_logs: DataFrame, bucke
         wh.drop(staged)
 
 
+def merge_batch(wh: Warehouse, new_logs: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Merge a batch of staging rows into the history, then add it to ``logs_staging``.
+
+    Later merges rebuild users from that table, so it must hold every batch. A
+    merge that is repeated after a crash gives the same history.
+    """
+    batch = save(new_logs.select(*LOGS_STAGING.names))
+    try:
+        merge_history(wh, wh.table(LOGS_STAGING.name), batch, buckets)
+        wh.append(batch, LOGS_STAGING)
+    finally:
+        drop(batch)
+
+
 def history(wh: Warehouse) -> DataFrame:
     return wh.table(HISTORY).select(*HISTORY_COLUMNS)
 
-
-def staging_rows(df: DataFrame) -> DataFrame:
-    return df.select(*LOGS_STAGING.names)

@@ -239,6 +239,18 @@ def test_history_merge_equals_rebuild(spark):
     assert len([r for r in merged if r[0] == 1]) == 5
 
 
+def test_history_keeps_every_merged_batch(spark):
+    wh = Warehouse.create(spark)
+    # Made-up level changes of one user, one in each batch.
+    batches = ['{"userId":1,"level":"free","ts":1000}', '{"userId":1,"level":"paid","ts":2000}', '{"userId":1,"level":"free","ts":3000}']
+    etl.load_logs(wh, make_inputs(spark, events=batches[:1]))
+    history.build_history(wh, wh.table("logs_staging"))
+    for event in batches[1:]:
+        parsed = etl.parse_log_lines(make_inputs(spark, events=[event]).log_lines, PATHS)
+        history.merge_batch(wh, parsed.where("load_status = 'loaded'"))
+    assert [r["level"] for r in history.history(wh).orderBy("valid_from").collect()] == ["free", "paid", "free"]
+
+
 def test_resumable_load_after_interruptions(spark):
     class Stop(Exception):
         pass
