@@ -1,112 +1,102 @@
 """Artist clusters: artists linked when enough users played both.
 
-Two artists are linked when at least ``min_shared`` (3) distinct users played
+Two artists are linked when at least ``min_shared`` distinct users played
 both; clusters are the connected components of those links.
 
-Counting shared users pair by pair means, for each user, every pair of the
-artists they played. That is fine for ordinary users but quadratic for a
-shared account that played most of the catalogue. So users are split by
-their number of distinct artists:
-
-* light users (at most ``heavy_degree`` artists) give their artist pairs,
-  at most ``heavy_degree``^2 / 2 per user, counted with a map-side combine;
-* heavy users are never paired. Each artist lists the heavy users who played
-  it, and emits every triple of them. Artists that share a triple share three
-  users and are therefore all linked, so each triple's artists are joined to
-  the triple's smallest artist: a star with the same connectivity as the
-  clique, in linear size.
-
-A light pair is a link when its light count plus the number of heavy users
-the two artists share reaches ``min_shared``. Components then come from
-min-label propagation over the links, with lineage cut every few rounds.
+Counting shared users pair by pair is quadratic in what a user played, and a
+shared account may have played most of the catalogue. Three things keep the
+pairs few, for all users alike and without missing a link:
+
+* First only artists in the same random slice of the catalogue are paired, so
+  the work grows in line with the plays. That already joins artists of
+  similar taste, and fresh slices join their clusters, until a round merges
+  few of them. A last round pairs all artists.
+* Every round pairs only artists of different clusters, and none within the
+  largest one.
+* Each artist leaves out its ``min_shared - 1`` busiest listeners. Of the users
+  that two linked artists share, the least busy one is never left out on
+  either side, so every link is found; the few users left out are then looked
+  up for the pairs that still need them.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.components import connected_components
-from starmart.plans.warehouse import cut_lineage
+from starmart.operators.components import component_stars
+from starmart.operators.sequence import top_k_per_group
+from starmart.storage import drop, save
 
 MIN_SHARED = 3
-HEAVY_DEGREE = 1000
-
-
-def _triples(arr):
-    """Every 3-subset of a sorted array, as an array of 3-element arrays."""
-    n = F.size(arr)
-    idx = F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0)))
-    return F.filter(
-        F.flatten(
-            F.transform(
-                idx,
-                lambda i: F.flatten(
-                    F.transform(
-                        idx,
-                        lambda j: F.transform(
-                            idx, lambda k: F.when((i < j) & (j < k) & (k < n), F.array(arr[i], arr[j], arr[k]))
-                        ),
-                    )
-                ),
-            )
-        ),
-        lambda t: t.isNotNull(),
-    )
-
-
-def coplay_links(user_artists: DataFrame, min_shared: int = MIN_SHARED, heavy_degree: int = HEAVY_DEGREE) -> DataFrame:
-    """Edges (a, b) whose connected components equal those of the co-play links.
-
-    ``user_artists`` has columns ``user_id`` and ``artist_id``.
-    """
-    ua = user_artists.where(F.col("user_id").isNotNull() & F.col("artist_id").isNotNull()).select("user_id", "artist_id").distinct()
-    degree = ua.groupBy("user_id").agg(F.count(F.lit(1)).alias("_deg"))
-    tagged = cut_lineage(ua.join(degree, "user_id"))
-    light = tagged.where(F.col("_deg") <= heavy_degree).select("user_id", "artist_id")
-    heavy = tagged.where(F.col("_deg") > heavy_degree).select("user_id", "artist_id")
-
-    listeners = heavy.groupBy("artist_id").agg(F.array_sort(F.collect_set("user_id")).alias("_heavy"))
-
-    left, right = light.alias("l"), light.alias("r")
-    pairs = (
-        left.join(right, (F.col("l.user_id") == F.col("r.user_id")) & (F.col("l.artist_id") < F.col("r.artist_id")))
-        .groupBy(F.col("l.artist_id").alias("a"), F.col("r.artist_id").alias("b"))
-        .agg(F.count(F.lit(1)).alias("_light"))
-    )
-    la, lb = listeners.alias("la"), listeners.alias("lb")
-    shared = (
-        pairs.join(la, F.col("a") == F.col("la.artist_id"), "left")
-        .join(lb, F.col("b") == F.col("lb.artist_id"), "left")
-        .select(
-            "a",
-            "b",
-            (
-                F.col("_light")
-                + F.coalesce(F.size(F.array_intersect(F.col("la._heavy"), F.col("lb._heavy"))), F.lit(0))
-            ).alias("_shared"),
-        )
-    )
-    light_links = shared.where(F.col("_shared") >= min_shared).select("a", "b")
-
-    triples = listeners.where(F.size("_heavy") >= min_shared).select(
-        "artist_id", F.explode(_triples(F.col("_heavy"))).alias("_t")
-    )
-    heads = triples.groupBy("_t").agg(F.min("artist_id").alias("_head"))
-    star_links = triples.join(heads, "_t").where(F.col("artist_id") != F.col("_head")).select(
-        F.col("_head").alias("a"), F.col("artist_id").alias("b")
-    )
-    if min_shared != 3:
-        raise ValueError("heavy users are grouped in triples, so min_shared must be 3")
-    return light_links.unionByName(star_links).distinct()
-
-
-def artist_components(fact: DataFrame, min_shared: int = MIN_SHARED, heavy_degree: int = HEAVY_DEGREE) -> DataFrame:
+
+#: Artists of the busiest user that one slice should hold.
+ARTISTS_PER_SLICE = 1000
+
+
+class _Plays:
+    """Distinct (user_id, artist_id) rows, and the same without each artist's busiest listeners."""
+
+    def __init__(self, fact: DataFrame, min_shared: int):
+        self.min_shared = min_shared
+        self.all = save(fact.select("user_id", "artist_id").dropna().distinct())
+        artists = save(self.all.groupBy("user_id").agg(F.count(F.lit(1)).alias("artists")))
+        self.most_artists = artists.agg(F.max("artists")).first()[0] or 0
+        by_artists = [F.desc("artists"), F.asc("user_id")]
+        ranked = top_k_per_group(self.all.join(artists, "user_id"), ["artist_id"], by_artists, min_shared - 1, ["user_id"])
+        self.busiest = save(ranked.select("user_id", "artist_id"))
+        self.others = save(self.all.join(self.busiest, ["user_id", "artist_id"], "left_anti"))
+        drop(artists)
+
+    def links(self, clusters: DataFrame, slices: int, seed: int) -> DataFrame:
+        """(a, b): linked artists of different clusters that share one of ``slices`` slices."""
+        sizes = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
+        largest = F.lit(sizes.agg(F.max_by("cluster", "size")).first()[0])
+        place = F.pmod(F.xxhash64(F.lit(seed), "artist_id"), F.lit(slices))
+        rows = self.others.join(clusters, "artist_id").withColumn("slice", place)
+        one, other = rows.where(F.col("cluster") != largest).alias("one"), rows.alias("other")
+        once = (F.col("one.artist_id") < F.col("other.artist_id")) | (F.col("other.cluster") == largest)
+        met = (F.col("one.user_id") == F.col("other.user_id")) & (F.col("one.slice") == F.col("other.slice"))
+        ends = [F.col("one.artist_id").alias("a"), F.col("other.artist_id").alias("b")]
+        pairs = one.join(other, met & (F.col("one.cluster") != F.col("other.cluster")) & once).groupBy(*ends)
+        counted = save(pairs.agg(F.count(F.lit(1)).alias("n")))
+        enough = F.col("n") >= self.min_shared
+        return counted.where(enough).select("a", "b").unionByName(self._completed(counted.where(~enough)))
+
+    def _completed(self, pairs: DataFrame) -> DataFrame:
+        """Those of ``pairs`` (a, b, n) that reach ``min_shared`` with the listeners left out."""
+        left_out = [pairs.join(self.busiest.withColumnRenamed("artist_id", end), end) for end in ("a", "b")]
+        asked = left_out[0].unionByName(left_out[1]).distinct()
+        for end in ("a", "b"):
+            asked = asked.join(self.all.withColumnRenamed("artist_id", end), ["user_id", end], "left_semi")
+        return asked.groupBy("a", "b", "n").agg(F.count(F.lit(1)).alias("more")).where(F.col("n") + F.col("more") >= self.min_shared).select("a", "b")
+
+
+def _merge(clusters: DataFrame, links: DataFrame) -> DataFrame:
+    """The saved table ``clusters`` (artist_id, cluster) replaced by one with linked clusters joined under the smallest name."""
+    for end in ("a", "b"):
+        links = links.join(clusters.withColumnRenamed("artist_id", end), end).drop(end).withColumnRenamed("cluster", f"{end}_cluster")
+    stars = component_stars(links.select(F.col("a_cluster").alias("a"), F.col("b_cluster").alias("b")))
+    merged = clusters.join(stars, F.col("cluster") == F.col("node"), "left")
+    merged = save(merged.select("artist_id", F.coalesce("component", "cluster").alias("cluster")))
+    drop(clusters)
+    return merged
+
+
+def artist_components(fact: DataFrame, min_shared: int = MIN_SHARED, per_slice: int = ARTISTS_PER_SLICE) -> DataFrame:
     """(artist_id, component_id, component_size) for every artist of the fact rows."""
-    artists = fact.where(F.col("artist_id").isNotNull()).select(F.col("artist_id").alias("node")).distinct()
-    links = coplay_links(fact.select("user_id", "artist_id"), min_shared, heavy_degree)
-    comps = connected_components(artists, links)
-    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return comps.join(sizes, "component").select(
-        F.col("node").alias("artist_id"), F.col("component").alias("component_id"), "component_size"
-    )
+    plays = _Plays(fact, min_shared)
+    clusters = save(fact.select("artist_id").dropna().distinct().withColumn("cluster", F.col("artist_id")))
+    slices = math.ceil(plays.most_artists / per_slice)
+    before, seed = clusters.count(), 0
+    while slices > 1:
+        clusters = _merge(clusters, plays.links(clusters, slices, seed))
+        now = clusters.where("artist_id = cluster").count()
+        if 2 * now > before:
+            break
+        before, seed = now, seed + 1
+    clusters = _merge(clusters, plays.links(clusters, 1, seed))
+    sizes = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("component_size"))
+    return clusters.join(sizes, "cluster").select("artist_id", F.col("cluster").alias("component_id"), "component_size")

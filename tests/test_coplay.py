@@ -1,4 +1,4 @@
-"""Artist clusters equal a brute-force pair count and union-find, heavy users or not."""
+"""Artist clusters equal a brute-force pair count and union-find, shared accounts included."""
 
 import itertools
 import random
@@ -49,10 +49,25 @@ def made_up_plays(seed):
     return pairs
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-@pytest.mark.parametrize("heavy_degree", [3, 6, 1000])
-def test_components_match_brute_force(spark, seed, heavy_degree):
-    pairs = made_up_plays(seed)
+def components(spark, pairs, **options):
     fact = spark.createDataFrame(pairs, "user_id int, artist_id string")
-    got = {r[0]: (r[1], r[2]) for r in coplay.artist_components(fact, heavy_degree=heavy_degree).collect()}
-    assert got == brute_force(pairs)
+    return {r[0]: (r[1], r[2]) for r in coplay.artist_components(fact, **options).collect()}
+
+
+@pytest.mark.parametrize(("seed", "per_slice"), [(1, 3), (2, 6), (1, 1000)])
+def test_components_match_brute_force(spark, seed, per_slice):
+    pairs = made_up_plays(seed)
+    assert components(spark, pairs, per_slice=per_slice) == brute_force(pairs)
+
+
+def test_long_chain_and_shared_accounts(spark):
+    """250 artists, each linked only to the next, and two accounts that played them all."""
+    names = [f"AR{i:03d}" for i in range(250)]
+    pairs = [(i, a) for i in range(249) for a in names[i : i + 2]]
+    pairs += [(user, a) for user in (9001, 9002) for a in names]
+    assert components(spark, pairs, per_slice=50) == {a: ("AR000", 250) for a in names}
+
+
+def test_no_plays_or_no_users(spark):
+    assert components(spark, []) == {}
+    assert components(spark, [(None, "AR1"), (1, None), (None, None)]) == {"AR1": ("AR1", 1)}
