@@ -2,10 +2,10 @@
 
 PageRank runs power iteration: each round joins the ranks to the weighted
 edges on the source node and sums contributions per target node. The edges
-are hash-partitioned on the source once and kept, and the ranks use the same
-partitioning, so a round shuffles only the contributions. The lineage is cut
-every round, so the plan stays one round deep and a lost executor recomputes
-at most one round.
+are hash-partitioned once, those of a hot node over several partitions, and
+stay there; a round moves only ranks and contributions. Every round's ranks
+are written to the shared folder and the last round's deleted, so the plan
+stays one round deep and a lost executor recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -14,16 +14,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.plans.warehouse import cut_lineage
+from starmart.storage import drop, save
 
 DAMPING = 0.85
 # Iterate until no rank changes by more than this fraction of itself; the
 # remaining error is a small multiple of it.
 RELATIVE_TOLERANCE = 1e-6
-# Edges per partition of the iterated tables: small graphs use few tasks.
+# Edges per partition of the links, and per block of one node's links: small
+# graphs use few tasks, and a hot node's links are spread over several.
 EDGES_PER_PARTITION = 200_000
 
 
-
 def pagerank(
     edges: DataFrame,
     node_cols: list[str],
@@ -39,55 +40,54 @@ def pagerank(
     """
     src = [f"src_{c}" for c in node_cols]
     dst = [f"dst_{c}" for c in node_cols]
-    edges = cut_lineage(edges)
+    edges = save(edges)
     most = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parts = max(1, min(most, -(-edges.count() // EDGES_PER_PARTITION)))
     nodes = (
         edges.select(*[F.col(s).alias(c) for s, c in zip(src, node_cols)])
         .unionByName(edges.select(*[F.col(d).alias(c) for d, c in zip(dst, node_cols)]))
         .distinct()
-        .repartition(parts, *node_cols)
     )
-    nodes = cut_lineage(nodes, keep_partitioning=True)
-    n = nodes.count()
-    out_weight = edges.groupBy(*src).agg(F.sum(weight).alias("_out"))
-    links = cut_lineage(
-        edges.join(out_weight, src)
-        .select(*[F.col(s).alias(c) for s, c in zip(src, node_cols)], *dst, (F.col(weight) / F.col("_out")).alias("_p"))
-        .repartition(parts, *node_cols),
-        keep_partitioning=True,
+    # A node's links fill so many blocks; zero means that it has none.
+    blocks = F.ceil(F.count(F.lit(1)) / EDGES_PER_PARTITION).cast("int")
+    sources = save(
+        edges.withColumnsRenamed(dict(zip(src, node_cols))).groupBy(*node_cols).agg(F.sum(weight).alias("_out"), blocks.alias("_blocks"))
     )
-    has_out = out_weight.select(*[F.col(s).alias(c) for s, c in zip(src, node_cols)], F.lit(True).alias("_has_out"))
-    ranks = cut_lineage(
-        nodes.join(has_out, node_cols, "left").select(
-            *node_cols, F.coalesce("_has_out", F.lit(False)).alias("_has_out"), F.lit(1.0 / n).alias("rank")
-        ),
+    links = cut_lineage(
+        edges.withColumnsRenamed(dict(zip(src, node_cols)))
+        .join(sources, node_cols)
+        .select(*node_cols, F.pmod(F.xxhash64(*dst), "_blocks").cast("int").alias("_block"), *dst, (F.col(weight) / F.col("_out")).alias("_p"))
+        .repartition(parts, *node_cols, "_block"),
         keep_partitioning=True,
     )
-    base = (1.0 - damping) / n
-    dangling = ranks.where(~F.col("_has_out")).agg(F.sum("rank")).first()[0] or 0.0
-    while True:  # the change shrinks by the damping factor each round
+    nodes = save(nodes.join(sources, node_cols, "left").select(*node_cols, F.coalesce("_blocks", F.lit(0)).alias("_blocks")))
+    n = nodes.count()
+    ranks = save(nodes.withColumn("rank", F.lit(1.0 / n if n else 0.0)).coalesce(parts))
+    base = (1.0 - damping) / n if n else 0.0
+    dangling = ranks.where("_blocks = 0").agg(F.sum("rank")).first()[0] or 0.0
+    while n:  # the change shrinks by the damping factor each round
+        sent = ranks.where("_blocks > 0").withColumn("_block", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
         contrib = (
-            ranks.join(links, node_cols)
+            sent.join(links, [*node_cols, "_block"])
             .groupBy(*[F.col(d).alias(c) for d, c in zip(dst, node_cols)])
             .agg(F.sum(F.col("rank") * F.col("_p")).alias("_in"))
         )
         fresh = ranks.join(contrib, node_cols, "left").select(
             *node_cols,
-            "_has_out",
+            "_blocks",
             (F.lit(base) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.lit(dangling / n))).alias("rank"),
             F.col("rank").alias("_old"),
         )
-        # Each round starts from materialized ranks, so plans stay one round deep.
-        fresh = cut_lineage(fresh, keep_partitioning=True)
+        # Each round starts from written ranks, so plans stay one round deep.
+        fresh = save(fresh)
         # One pass gives both the convergence test and the next round's dangling mass.
         stats = fresh.agg(
             F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")).alias("change"),
-            F.sum(F.when(~F.col("_has_out"), F.col("rank"))).alias("dangling"),
+            F.sum(F.when(F.col("_blocks") == 0, F.col("rank"))).alias("dangling"),
         ).first()
-        ranks.unpersist()
-        ranks = fresh.drop("_old")
+        drop(ranks)
+        ranks = fresh
         dangling = stats["dangling"] or 0.0
-        if stats["change"] is None or stats["change"] < tolerance:
+        if stats["change"] < tolerance:
             break
     return ranks.select(*node_cols, "rank")

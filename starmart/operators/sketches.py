@@ -22,8 +22,6 @@ LISTENER_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.5, 0.9, 0.99)
 HEAVY_SHARE = 0.01
-# Rows per histogram bin when picking a user's sample threshold.
-SAMPLE_BIN_ROWS = 1_000
 
 
 def approx_listeners_per_day(logs: DataFrame) -> DataFrame:
@@ -59,7 +57,7 @@ def sample_per_user(rows: DataFrame, user: str, row_id: list[str], fraction_den:
     Each row gets a random key from a hash of ``seed`` and its unique
     ``row_id`` columns, so a retried task draws the same keys. A user's sample
     is its rows with the smallest keys. To find them without sorting a whole
-    user in one task, keys are binned (about SAMPLE_BIN_ROWS rows per bin);
+    user in one task, keys are binned (n rows fall into about sqrt(n) bins);
     per-(user, bin) counts locate the bin holding the cut, and only that one
     bin is sorted.
     """
@@ -69,7 +67,7 @@ def sample_per_user(rows: DataFrame, user: str, row_id: list[str], fraction_den:
     keyed = rows.where(u.isNotNull()).withColumn("_key", key)
     sizes = keyed.groupBy(user).agg(F.count(F.lit(1)).alias("_n"))
     sized = keyed.join(sizes, user).withColumn(
-        "_bins", F.ceil(F.col("_n") / SAMPLE_BIN_ROWS)
+        "_bins", F.ceil(F.sqrt("_n"))
     ).withColumn("_bin", F.floor(F.col("_key") * F.col("_bins")))
     want = F.ceil(F.col("_n") / fraction_den)
     hist = sized.groupBy(user, "_bin").agg(F.count(F.lit(1)).alias("_c"), F.first("_n").alias("_n"))
