@@ -47,3 +47,11 @@ def test_rows_after_an_upgrade_do_not_change_its_score(spark):
     later = [event(200 + i, user=7, page="NextSong") for i in range(50)]
     score = lambda events: {r.user_id: r.upgrade_score for r in models.upgrade_scores(table(spark, LOGS_STAGING, events)).collect()}
     assert score(rows)[7] == pytest.approx(score(rows + later)[7])
+
+
+def test_users_without_matched_plays_get_popular_songs(spark):
+    fact = spark.createDataFrame([(1, "S1"), (1, "S2"), (2, "S1"), (2, "S3"), (2, "S3")], "user_id int, song_id string")
+    users = spark.createDataFrame([(1,), (2,), (3,), (3,), (None,)], "user_id int")
+    got = models.song_recommendations(fact, users, k=2).orderBy("user_id", "rank").collect()
+    assert {(r.user_id, r.song_id) for r in got if r.user_id != 3} == {(1, "S3"), (2, "S2")}
+    assert [(r.rank, r.song_id, r.score) for r in got if r.user_id == 3] == [(1, "S1", 1.0), (2, "S2", 0.5)]
