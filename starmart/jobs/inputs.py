@@ -66,9 +66,8 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
 def staged_logs_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging log rows parsed once and kept, for jobs that read them several times.
 
-    The rows are checkpointed in the cluster's checkpoint folder (or
-    persisted when none is set), so each later pass reads parsed rows
-    instead of parsing the JSON again.
+    The rows are written to the cluster's checkpoint folder, so each later
+    pass reads parsed rows instead of parsing the JSON again.
     """
     return cut_lineage(staged_logs(spark, data_dir))
 
