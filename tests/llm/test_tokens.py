@@ -65,6 +65,32 @@ def test_word_probabilities_sum_to_one_and_beat_counts(spark):
     assert held_out["score"].sum() > held_out["base_score"].sum()
 
 
+def test_words_are_scored_given_the_word_before(spark):
+    """The texts are made up: each word is mostly followed by the next of a ring."""
+    rng = random.Random(4)
+    ring = ["red", "old", "sun", "sea", "fog", "owl", "ice", "elm"]
+
+    def text():
+        at = rng.randrange(8)
+        return " ".join(ring[(at := at + (1 if rng.random() < 0.9 else 3)) % 8] for _ in range(30))
+
+    model = pitman_yor.train(spark.createDataFrame([(text(),) for _ in range(60)], "text string"))
+    fluent = " ".join(ring * 3)
+    salad = " ".join(ring[::-1] * 3)
+    docs = spark.createDataFrame([(0, fluent), (1, salad)], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in pitman_yor.score(docs, model).collect()}
+    assert got[0] > got[1] + 10
+    alone = {r.word: (r.score, r.backoff) for r in model.words.collect()}
+    gains = {r.pair: r.gain for r in model.pairs.collect()}
+
+    def probability(before, word):
+        key = int(pitman_yor._pair_keys(*(pitman_yor._hashes([w.encode()])[1] for w in (before, word)))[0])
+        return 10 ** (alone[word.encode()][0] + alone[before.encode()][1] + gains.get(key, 0.0))
+
+    total = sum(probability("red", w) for w in [*ring, ""]) + 10 ** (model.unseen_score + alone[b"red"][1])
+    assert abs(total - 1) < 1e-6
+
+
 def test_scores_of_odd_rows(odd_documents, no_documents):
     model = pitman_yor.train(odd_documents.select("text"))
     rows = pitman_yor.score(odd_documents, model).collect()
