@@ -24,12 +24,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.storage import save
+from starmart.storage import drop, save
 
 #: Share of a host's standing that its neighbours receive at each step.
 DAMPING = 0.5
 
-#: Propagation ends when the part still moving is below this share of the seeds.
+#: Propagation ends when no host's trust or distrust grows by more than this share of itself.
 TOLERANCE = 1e-4
 
 _LINK = r"""(?i)<a\b[^>]*?\bhref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
@@ -102,25 +102,26 @@ def host_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
 def spread(seeds: DataFrame, links: DataFrame) -> DataFrame:
     """(host, trust, distrust) of every host that the seeds (host, trust, distrust) reach.
 
-    Each step passes on ``DAMPING`` of what the last one moved, so the amount
-    still moving shrinks at that rate and the loop ends.
+    Each step passes on ``DAMPING`` of what the last one moved, so what still
+    arrives at a host shrinks against what it has, and the loop ends. Hosts are
+    judged one by one: how many others there are does not matter.
     """
-    moving = save(seeds)
-    steps = [moving]
-    size = F.sum(F.col("trust") + F.col("distrust"))
-    limit = TOLERANCE * (moving.agg(size).first()[0] or 0.0)
-    while True:
-        onward = links.join(moving.where("trust > 0"), F.col("source") == F.col("host")).select(
-            F.col("target").alias("host"), (DAMPING * F.col("trust") * F.col("forward")).alias("trust"), F.lit(0.0).alias("distrust")
+    reached = save(seeds.select("host", "trust", "distrust", F.col("trust").alias("new_trust"), F.col("distrust").alias("new_distrust")))
+    changed = " OR ".join(f"new_{kind} > {TOLERANCE} * {kind}" for kind in ("trust", "distrust"))
+    none = F.lit(0.0)
+    while not reached.where(changed).isEmpty():
+        onward = links.join(reached.where("new_trust > 0"), F.col("source") == F.col("host")).select(
+            F.col("target").alias("host"), (DAMPING * F.col("new_trust") * F.col("forward")).alias("new_trust"), none.alias("new_distrust")
         )
-        back = links.join(moving.where("distrust > 0"), F.col("target") == F.col("host")).select(
-            F.col("source").alias("host"), F.lit(0.0).alias("trust"), (DAMPING * F.col("distrust") * F.col("backward")).alias("distrust")
+        back = links.join(reached.where("new_distrust > 0"), F.col("target") == F.col("host")).select(
+            F.col("source").alias("host"), none.alias("new_trust"), (DAMPING * F.col("new_distrust") * F.col("backward")).alias("new_distrust")
         )
-        moving = save(onward.unionByName(back).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust")))
-        if (moving.agg(size).first()[0] or 0.0) <= limit:
-            break
-        steps.append(moving)
-    return reduce(DataFrame.unionByName, steps).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
+        moved = onward.unionByName(back).select("host", F.col("new_trust").alias("trust"), F.col("new_distrust").alias("distrust"), "new_trust", "new_distrust")
+        before = reached.select("host", "trust", "distrust", none.alias("new_trust"), none.alias("new_distrust"))
+        last, sums = reached, [F.sum(c).alias(c) for c in ("trust", "distrust", "new_trust", "new_distrust")]
+        reached = save(before.unionByName(moved).groupBy("host").agg(*sums))
+        drop(last)
+    return reached.select("host", "trust", "distrust")
 
 
 def _seeds(judged: DataFrame) -> DataFrame:

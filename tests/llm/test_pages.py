@@ -34,6 +34,13 @@ def test_distrust_flows_back_along_links(spark):
     assert got == {1: "block", 2: "allow", 3: "block", 4: "block", 5: "allow"}
 
 
+def test_verdicts_do_not_depend_on_unrelated_hosts(spark):
+    rows = [(1, "http://bad.net/es/1", ""), (2, "http://farm.org/1", '<a href="https://bad.net/">l</a>')]
+    rows += [(10 + i, f"http://shop{i}.com/", "") for i in range(10_000)]
+    got = host_trust.judge_urls(pages(spark, *rows), RULES).where("page_id < 10").collect()
+    assert {r.page_id: r.verdict for r in got} == {1: "block", 2: "block"}
+
+
 def test_main_text_leaves_out_everything_else(spark):
     html = (
         "<title>t</title><header>site</header><nav>menu</nav><div class='cookie-notice'>c</div><article><header><h1>A &amp; B</h1></header>"
