@@ -67,8 +67,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in the target mix, each at most once, for four fifths of the tokens."""
-    return mixing.mixed_documents(docs, MIX._replace(share=0.8, max_epochs=1))
+    """Documents in the target mix, as many tokens as before; short sources repeat."""
+    return mixing.mixed_documents(docs, MIX)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 from xxhash import xxh64_intdigest
 
-from starmart.llm import mixing, quality_rules, sharding, simhash
+from starmart.llm import jobs, mixing, quality_rules, sharding, simhash
 from starmart.llm.digest_index import DigestIndex, drop_copies
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -137,6 +137,12 @@ def test_mix_meets_weights_and_budget(spark):
     assert sorted(r.doc_id for r in mixing.mixed_documents(docs, PLAN).collect()) == sorted(r.doc_id for r in mixing.mix(docs, PLAN).collect())
 
 
+def test_sources_that_meet_their_targets_stay_whole(spark):
+    rows = [(i, "a few words", "en", "src0" if i < 30 else "src1") for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert sorted(r.doc_id for r in jobs.mix_sources(spark, docs, "").collect()) == list(range(100))
+
+
 def test_mix_of_odd_rows(odd_documents, no_documents):
     mixed = mixing.mixed_documents(odd_documents, PLAN)
     assert mixed.columns == odd_documents.columns and mixed.count() == mixing.mix(odd_documents, PLAN).count()
