@@ -9,7 +9,9 @@ bring linked fingerprints together.
 Shuffling the values themselves would move 2,081 rows per fingerprint. They
 are shuffled by their leading bits instead: a fingerprint travels once to
 each prefix that one of its values has, and the task of the prefix writes out
-the values there, sorts them and compares those that meet. Fingerprints around
+the values there, sorts them and compares those that meet. A prefix with too
+many values, as near copies of one text share, is split by further bits until
+each part fits; every value stays in exactly one part. Fingerprints around
 one value are linked in a star, never in all pairs.
 
 Edge cases: a text of fewer than four words is one shingle; a text without
@@ -21,12 +23,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations, repeat
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -39,8 +42,12 @@ SHINGLE_WORDS = 4
 RADIUS = 4
 SEED = 42
 
-#: Values that one prefix should hold on average; bounds a task's memory.
+#: Values that one prefix should hold on average, and at most; bounds a task's memory.
 VALUES_PER_PREFIX = 2_000_000
+MOST_VALUES = 4_000_000
+
+#: Further bits by which a prefix with more values is split.
+SPLIT_BITS = 6
 
 _LANES = np.uint64(0x0101010101010101)
 
@@ -132,21 +139,50 @@ def _prefix_bits(prints: int, radius: int) -> int:
     return min(24, max(8, math.ceil(math.log2(max(2, values) / VALUES_PER_PREFIX + 1))))
 
 
-def near_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
+def _onward(sent: DataFrame, bits: int, more: int, half: int) -> DataFrame:
+    """Send each fingerprint from its prefix of ``bits`` to those with ``more`` bits that have one of its values."""
+    own = F.shiftrightunsigned("fingerprint", BITS - bits - more).bitwiseAND((1 << more) - 1)
+    masks = F.lit([int(m) for m in _masks(more, half)])
+    longer = F.transform(masks, lambda m: F.shiftleft("prefix", more).bitwiseOR(own.bitwiseXOR(m)))
+    sent = sent.select("fingerprint", F.explode(longer).alias("prefix"))
+    return sent.where(_flipped(bits + more) <= half)
+
+
+def _flipped(bits: int) -> Column:
+    """Bits in which a prefix differs from its fingerprint."""
+    return F.bit_count(F.col("prefix").bitwiseXOR(F.shiftrightunsigned("fingerprint", BITS - bits)))
+
+
+def by_prefix(prints: DataFrame, radius: int = RADIUS, most: int = MOST_VALUES) -> DataFrame:
+    """(fingerprint, prefix, bits): where each fingerprint has values, with at most ``most`` values in a prefix.
+
+    Only a prefix of all 64 bits, which is one value, is never split.
+    """
+    half, bits = radius // 2, _prefix_bits(prints.count(), radius)
+    sent, parts = _onward(prints.select("fingerprint", F.lit(0).cast("long").alias("prefix")), 0, bits, half), []
+    while bits < BITS:
+        held = F.lit([len(_masks(BITS - bits, half - used)) for used in range(half + 1)])
+        sizes = sent.groupBy("prefix").agg(F.sum(F.get(held, _flipped(bits))).alias("n"))
+        full = save(sizes.where(F.col("n") > most).select("prefix"))
+        if full.isEmpty():
+            break
+        parts.append(sent.join(full, "prefix", "left_anti").select("fingerprint", "prefix", F.lit(bits).alias("bits")))
+        more = min(SPLIT_BITS, BITS - bits)
+        sent = save(_onward(sent.join(full, "prefix", "left_semi"), bits, more, half))
+        bits += more
+    return reduce(DataFrame.unionByName, parts, sent.select("fingerprint", "prefix", F.lit(bits).alias("bits")))
+
+
+def near_links(prints: DataFrame, radius: int = RADIUS, most: int = MOST_VALUES) -> DataFrame:
     """(a, b): links whose components are those of all pairs within ``radius`` bits.
 
     ``prints`` has one row per distinct ``fingerprint``.
     """
-    bits = _prefix_bits(prints.count(), radius)
-    masks = F.lit([int(m) for m in _masks(bits, radius // 2)])
-    own = F.shiftrightunsigned("fingerprint", BITS - bits)
-    sent = prints.select("fingerprint", F.explode(F.transform(masks, lambda m: m.bitwiseXOR(own))).alias("prefix"))
-
     def run(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        pairs = links_in_prefix(group["fingerprint"].to_numpy().view(np.uint64), key[0], bits, radius).view(np.int64)
+        pairs = links_in_prefix(group["fingerprint"].to_numpy().view(np.uint64), int(key[0]) % (1 << BITS), int(key[1]), radius).view(np.int64)
         return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    return sent.groupBy("prefix").applyInPandas(run, "a long, b long").distinct()
+    return by_prefix(prints, radius, most).groupBy("prefix", "bits").applyInPandas(run, "a long, b long").distinct()
 
 
 def near_duplicates(

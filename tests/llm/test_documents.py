@@ -113,6 +113,28 @@ def test_near_links_join_all_fingerprints_within_four_bits(spark):
     assert found == group
 
 
+def test_crowded_prefixes_are_split_without_losing_links(spark):
+    rng = random.Random(5)
+    prints = {sum(1 << b for b in rng.sample(range(40), rng.randint(0, 5))) for _ in range(400)}
+    table = spark.createDataFrame([(p,) for p in sorted(prints)], "fingerprint long")
+    parts = simhash.by_prefix(table, most=20_000).toPandas()
+    sizes = [
+        len(simhash._values(part["fingerprint"].to_numpy().view(np.uint64), int(prefix) % 2**64, 64 - int(bits), 2)[0])
+        for (prefix, bits), part in parts.groupby(["prefix", "bits"])
+    ]
+    assert max(sizes) <= 20_000 and sum(sizes) == 2081 * len(prints)
+
+    def groups(links):
+        found = {p: p for p in prints}
+        for a, b in links:
+            old, new = max(found[a], found[b]), min(found[a], found[b])
+            found = {p: new if g == old else g for p, g in found.items()}
+        return found
+
+    pairs = [(a, b) for a in prints for b in prints if a < b and (a ^ b).bit_count() <= 4]
+    assert groups(map(tuple, simhash.near_links(table, most=20_000).collect())) == groups(pairs)
+
+
 def test_one_document_of_each_near_group_stays(odd_documents, no_documents):
     groups = {r.doc_id: r for r in simhash.near_duplicates(odd_documents).collect()}
     assert groups[1].component_id == groups[2].component_id == 1
