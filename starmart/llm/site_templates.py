@@ -30,9 +30,9 @@ from xxhash import xxh3_64_intdigest
 from starmart.llm.host_trust import url_host
 from starmart.storage import save
 
-#: A subtree is template if so many different pages of its host have it, and this share of them.
+#: A subtree is template if so many different pages of its host have it, times the
+#: decimal logarithm of the host's pages: a section's own box counts on a host of any size, chance repeats do not.
 MIN_PAGES = 5
-MIN_SHARE = 0.2
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set(
@@ -141,36 +141,40 @@ class Page(HTMLParser):
 
 
 def subtree_hashes(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """(host, page, subtree) for each container of each page; ``page`` is the hash of the page's text.
+    """(host, source, page, subtree) for each container of each page.
+
+    ``source`` is the hash of the page's html, ``page`` that of its text.
 
     Every page also has one row with a NULL subtree, which counts the pages.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, texts, found = [], [], []
-            for host, html in zip(batch.column(0).to_pylist(), batch.column(1)):
+            hosts, sources, texts, found = [], [], [], []
+            for host, source, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
                 page = Page(html.as_py() or "")
                 body = "\n".join(text for text, _ in page.blocks)
                 own = [None, *{s[0] for s in page.own_subtrees()}]
                 hosts += [host] * len(own)
+                sources += [source] * len(own)
                 texts += [xxh3_64_intdigest(body.encode("utf-8", "replace")) - (1 << 63)] * len(own)
                 found += own
-            columns = [pa.array(hosts, pa.string()), pa.array(texts, pa.int64()), pa.array(found, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, names=["host", "page", "subtree"])
+            columns = [pa.array(hosts, pa.string()), pa.array(sources, pa.int64()), pa.array(texts, pa.int64()), pa.array(found, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["host", "source", "page", "subtree"])
 
-    return pages.select(url_host(F.col(url)).alias("host"), html).mapInArrow(run, "host string, page long, subtree long")
+    rows = pages.select(url_host(F.col(url)).alias("host"), F.xxhash64(html).alias("source"), html)
+    return rows.mapInArrow(run, "host string, source long, page long, subtree long")
 
 
 def site_templates(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """(host, templates): the hashes of each host's template subtrees.
-
-    A host has at most 1 / ``MIN_SHARE`` times as many as a page has containers.
-    """
-    counts = save(subtree_hashes(pages, url, html).distinct().groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n")))
+    """(host, source, templates): the hashes of the template subtrees that each page has."""
+    found = save(subtree_hashes(pages, url, html))
+    counts = save(found.select("host", "page", "subtree").distinct().groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n")))
     total = counts.where("subtree IS NULL").select("host", F.col("n").alias("pages"))
-    common = counts.where(f"subtree IS NOT NULL AND n >= {MIN_PAGES}").join(total, "host").where(F.col("n") >= MIN_SHARE * F.col("pages"))
-    return save(common.groupBy("host").agg(F.collect_list("subtree").alias("templates")))
+    enough = MIN_PAGES * F.greatest(F.lit(1.0), F.log10("pages"))
+    common = counts.where(f"subtree IS NOT NULL AND n >= {MIN_PAGES}").join(total, "host").where(F.col("n") >= enough)
+    own = found.join(common.select("host", "subtree"), ["host", "subtree"])
+    return save(own.groupBy("host", "source").agg(F.collect_set("subtree").alias("templates")))
 
 
 def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -183,7 +187,7 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: st
             lengths = pa.array([len(t) for t in texts], pa.int64())
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string()), lengths], names=[key, url, "text", "n_chars"])
 
-    rows = pages.select(key, url, F.col(html).alias("html"), url_host(F.col(url)).alias("host"))
-    joined = rows.join(site_templates(pages, url, html), "host", "left").select(key, url, "html", "templates")
+    rows = pages.select(key, url, F.col(html).alias("html"), url_host(F.col(url)).alias("host"), F.xxhash64(html).alias("source"))
+    joined = rows.join(site_templates(pages, url, html), ["host", "source"], "left").select(key, url, "html", "templates")
     kinds = {f.name: f.dataType.simpleString() for f in pages.schema}
     return joined.mapInArrow(run, f"`{key}` {kinds[key]}, `{url}` string, text string, n_chars long")

@@ -60,6 +60,14 @@ def test_recurring_subtrees_of_a_host_are_removed(spark):
     assert got[12] == "The same story on every page."
 
 
+def test_boxes_of_many_sections_are_removed(spark):
+    box = lambda i: f"<div class=q><p>All about section {'abcdefgh'[i % 8]}</p></div>"
+    body = lambda i: f"<div><p>Story number {i} is much longer than the box.</p></div>"
+    rows = [(i, f"http://a.org/{i}", box(i) + body(i)) for i in range(160)]
+    got = {r.page_id: r.text for r in site_templates.main_text(pages(spark, *rows)).collect()}
+    assert got == {i: f"Story number {i} is much longer than the box." for i in range(160)}
+
+
 def test_no_pages(spark):
     none = pages(spark, (1, "", "")).limit(0)
     assert host_trust.judge_urls(none, RULES).count() == site_templates.main_text(none).count() == 0
