@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.jobs.inputs import new_warehouse, raw_inputs, staged_logs, staged_logs_once, staged_songs, staged_songs_once
+from starmart.jobs.inputs import fact, new_warehouse, raw_inputs, staged_logs, staged_logs_once, staged_songs, staged_songs_once
 from starmart.operators import reports, star
 from starmart.plans import etl, exports, history
 from starmart.schema import ARTISTS, LOGS_STAGING, SONGPLAYS, SONGS, TIME, USERS
+from starmart.storage import saved_rows
 
 # Files that landed up to this UTC instant form the first load of an incremental run.
 FIRST_BATCH_UNTIL = "2018-12-01T00:00:00Z"
@@ -41,8 +42,9 @@ def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the song-play fact table."""
-    rows = star.fact_songplays(staged_logs(spark, data_dir), staged_songs(spark, data_dir))
-    return _build_one(spark, SONGPLAYS, rows)
+    wh = new_warehouse(spark)
+    etl.write_facts(wh, fact(spark, data_dir))
+    return wh.table(SONGPLAYS.name)
 
 
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,8 +102,8 @@ def export_songplays_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the fact into one folder per year and month; read the export back."""
     wh = new_warehouse(spark)
     path = wh.location().rstrip("/") + "/exports/songplays_by_month"
-    rows = star.fact_songplays(staged_logs(spark, data_dir), staged_songs(spark, data_dir))
-    exports.export_by_month(rows, path)
+    with saved_rows(fact(spark, data_dir)) as rows:
+        exports.export_by_month(star.with_surrogate_key(rows, "songplay_id"), path)
     return exports.read_months(spark, path)
 
 

@@ -73,7 +73,7 @@ def not_null_report(logs: DataFrame, songs: DataFrame) -> DataFrame:
         SONGS.name: star.dim_songs(songs),
         ARTISTS.name: star.dim_artists(songs),
         TIME.name: star.dim_time(logs),
-        SONGPLAYS.name: star.fact_songplays(logs, songs),
+        SONGPLAYS.name: star.fact_rows(logs, songs).withColumn("songplay_id", F.lit(0)),
     }
     frames = [
         null_counts(built[spec.name], spec.name, spec.required)

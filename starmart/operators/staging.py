@@ -128,7 +128,9 @@ def parse_log_lines(lines: DataFrame, paths: list[str]) -> DataFrame:
     Copies are removed after the parse, so the shuffle carries only the
     columns that the job goes on to use, not the raw text.
     """
-    return parse_records(lines, "line", LOGS_STAGING, paths).dropDuplicates(["file_path", "line_no"])
+    parsed = parse_records(lines, "line", LOGS_STAGING, paths)
+    key = ["file_path", "line_no"]
+    return parsed.groupBy(*key).agg(*[F.first(c).alias(c) for c in parsed.columns if c not in key])
 
 
 def parse_song_documents(docs: DataFrame, paths: list[str] | None = None) -> DataFrame:

@@ -128,15 +128,11 @@ def with_surrogate_key(df: DataFrame, name: str, offset: Column | int = 0) -> Da
     """Prepend a distinct, non-negative bigint key to every row.
 
     Ids are made inside each task from its partition number and row position,
-    so no row passes through a single partition and no extra shuffle runs. A
-    re-run task recomputes the same set of ids for its partition, so a lost
-    executor cannot produce duplicates. ``offset`` shifts the range, so an
-    append can start above the largest id already written.
+    so no row passes through a single partition and no extra shuffle runs.
+    ``df`` must read saved rows: a repeated task then gives every row the same
+    id, while rows fresh from a join or shuffle may come in another order.
+    ``offset`` shifts the range, so an append can start above the largest id
+    already written.
     """
     off = offset if isinstance(offset, Column) else F.lit(offset).cast("bigint")
     return df.select((off + F.monotonically_increasing_id()).alias(name), *df.columns)
-
-
-def fact_songplays(logs: DataFrame, songs: DataFrame, id_offset: Column | int = 0) -> DataFrame:
-    """The song-play fact: every play matched to every equal catalogue row."""
-    return with_surrogate_key(fact_rows(logs, songs), "songplay_id", id_offset)

@@ -37,7 +37,7 @@ from starmart.operators.staging import (
     song_quarantine,
 )
 from starmart.sources import NoInputFiles
-from starmart.storage import drop, save
+from starmart.storage import drop, save, saved_rows
 from starmart.plans.warehouse import Warehouse, dynamic_partition_overwrite
 from starmart.schema import (
     ARTISTS,
@@ -54,7 +54,7 @@ from starmart.schema import (
     TableSpec,
 )
 
-BUILD_ORDER = (ARTISTS, SONGS, TIME, USERS, SONGPLAYS)
+DIMENSIONS = (ARTISTS, SONGS, TIME, USERS)
 
 
 @dataclass
@@ -157,6 +157,7 @@ def strict_log_load(wh: Warehouse, inputs: Inputs) -> DataFrame:
     naming its file, the job aborts, and its output is never committed, so the
     table keeps exactly its earlier rows. Returns the appended rows.
     """
+    _require_files(inputs.log_lines, "log")
     parsed = parse_log_lines(inputs.log_lines, inputs.log_paths).where(F.col(STATUS) != "blank")
     message = F.concat(
         F.lit("cannot load line "), F.col("line_no").cast("string"), F.lit(" of file "), F.col("file_path")
@@ -178,14 +179,13 @@ def strict_log_load(wh: Warehouse, inputs: Inputs) -> DataFrame:
 # -- star ------------------------------------------------------------------
 
 
-def star_rows(logs: DataFrame, songs: DataFrame, id_offset: int = 0) -> dict[str, DataFrame]:
-    """The rows each builder produces from staging rows."""
+def dimension_rows(logs: DataFrame, songs: DataFrame) -> dict[TableSpec, DataFrame]:
+    """The rows that each dimension's builder produces from staging rows."""
     return {
-        ARTISTS.name: star.dim_artists(songs),
-        SONGS.name: star.dim_songs(songs),
-        TIME.name: star.dim_time(logs),
-        USERS.name: star.dim_users(logs),
-        SONGPLAYS.name: star.fact_songplays(logs, songs, id_offset),
+        ARTISTS: star.dim_artists(songs),
+        SONGS: star.dim_songs(songs),
+        TIME: star.dim_time(logs),
+        USERS: star.dim_users(logs),
     }
 
 
@@ -194,6 +194,13 @@ def next_songplay_id(wh: Warehouse) -> int:
     return 0 if top is None else int(top) + 1
 
 
+def write_facts(wh: Warehouse, facts: DataFrame, mode: str = "overwrite") -> None:
+    """Give fact rows their ids and write them; appended ids start above the largest one."""
+    offset = next_songplay_id(wh) if mode == "append" else 0
+    with saved_rows(facts) as rows:
+        wh.write(star.with_surrogate_key(rows, "songplay_id", offset), SONGPLAYS, mode)
+
+
 def build_star(wh: Warehouse, logs: DataFrame | None = None, songs: DataFrame | None = None, mode: str = "overwrite") -> DataFrame:
     """Build and write the four dimensions and the fact; report their row counts.
 
@@ -204,10 +211,9 @@ def build_star(wh: Warehouse, logs: DataFrame | None = None, songs: DataFrame |
     """
     logs = wh.table(LOGS_STAGING.name) if logs is None else logs
     songs = wh.table(SONGS_STAGING.name) if songs is None else songs
-    offset = next_songplay_id(wh) if mode == "append" else 0
-    rows = star_rows(logs, songs, offset)
-    for spec in BUILD_ORDER:
-        wh.write(rows[spec.name], spec, mode)
+    for spec, rows in dimension_rows(logs, songs).items():
+        wh.write(rows, spec, mode)
+    write_facts(wh, star.fact_rows(logs, songs), mode)
     return row_counts(wh, ("users", "songs", "artists", "time", "songplays"))
 
 
@@ -297,7 +303,7 @@ def _not_yet_loaded(wh: Warehouse, df: DataFrame, source: str) -> DataFrame:
 
 
 #: Tables that an incremental load extends.
-EXTENDED = (ARTISTS, SONGS, TIME, USERS, SONGPLAYS, LOGS_STAGING, LOG_QUARANTINE, SONGS_STAGING, SONG_QUARANTINE, LEDGER)
+EXTENDED = (*DIMENSIONS, SONGPLAYS, LOGS_STAGING, LOG_QUARANTINE, SONGS_STAGING, SONG_QUARANTINE, LEDGER)
 
 
 def _new_distinct(wh: Warehouse, rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -339,16 +345,18 @@ def incremental_load(wh: Warehouse, inputs: Inputs) -> DataFrame:
         old_logs = wh.table(LOGS_STAGING.name)
         old_songs = wh.table(SONGS_STAGING.name)
         facts = star.fact_rows(new_logs, old_songs.unionByName(new_songs)).unionByName(star.fact_rows(old_logs, new_songs))
-        fresh = star_rows(new_logs, new_songs)
-        rows = {spec: _new_distinct(wh, fresh[spec.name], spec) for spec in (ARTISTS, SONGS, TIME, USERS)} | {
-            SONGPLAYS: star.with_surrogate_key(facts, "songplay_id", next_songplay_id(wh)),
+        fresh = dimension_rows(new_logs, new_songs)
+        rows = {spec: _new_distinct(wh, found, spec) for spec, found in fresh.items()} | {
             LOGS_STAGING: new_logs,
             LOG_QUARANTINE: log_quarantine(logs),
             SONGS_STAGING: new_songs,
             SONG_QUARANTINE: song_quarantine(songs),
             LEDGER: files,
         }
-        wh.append_all({wh.write_new(df, spec): spec for spec, df in rows.items()})
+        with saved_rows(facts) as numbered:
+            rows[SONGPLAYS] = star.with_surrogate_key(numbered, "songplay_id", next_songplay_id(wh))
+            written = {wh.write_new(df, spec): spec for spec, df in rows.items()}
+        wh.append_all(written)
     finally:
         drop(logs)
         drop(songs)

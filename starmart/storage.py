@@ -11,6 +11,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 import weakref
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,6 +50,16 @@ def save(df: DataFrame, compression: str = "snappy") -> DataFrame:
     return saved
 
 
+@contextmanager
+def saved_rows(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` written as by ``save``, and deleted when the block ends."""
+    table = save(df)
+    try:
+        yield table
+    finally:
+        drop(table)
+
+
 def drop(*saved: DataFrame) -> None:
     """Delete tables that ``save`` wrote; other DataFrames are left alone."""
     for df in saved:

@@ -2,9 +2,15 @@
 
 import datetime as dt
 import math
+import os
 from collections import Counter
 
 
+def data_root() -> str:
+    """The folder that holds the test tables, one subfolder per size."""
+    return os.environ["TEST_DATA_DIR"]
+
+
 def norm(v):
     if isinstance(v, float):
         if math.isnan(v):

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from compare import data_root
 from starmart.jobs import analytics, learning
 from starmart.jobs.inputs import fact
 

@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from compare import data_root
 from starmart.operators.staging import parse_log_lines, parse_song_documents
 from starmart.schema import LOGS_STAGING, SONGS_STAGING
 from starmart.sources import json_paths

@@ -6,7 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from compare import data_root
 from starmart.jobs import analytics
 from starmart.jobs.inputs import parsed_logs, staged_logs
 from starmart.operators import sketches

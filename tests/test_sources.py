@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from compare import data_root
 from starmart.operators.staging import parse_song_documents
 from starmart.sources import NoInputFiles, scan_documents, scan_log_files
 
