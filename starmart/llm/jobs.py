@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, host_trust, mixing, pitman_yor, quality_rules, sharding, simhash, site_templates, token_files
+from starmart.llm import (
+    bpe,
+    collocations,
+    filter_audit,
+    host_trust,
+    language_id,
+    mixing,
+    pitman_yor,
+    quality_rules,
+    sharding,
+    simhash,
+    site_templates,
+    token_files,
+)
 from starmart.llm.digest_index import DigestIndex, drop_copies
 
 #: The open crawl and the curated sources share the corpus; English leads in both.
@@ -122,3 +135,21 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     return pitman_yor.score(docs, model).select(
         "doc_id", fold("doc_id").alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learnt from the labels of three quarters of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    found = language_id.identify(docs, language_id.train(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "cross_entropy", "accepted")
+
+
+def filter_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """What each quality filter removes per language, in every order of the filters."""
+    return filter_audit.audit(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The best collocations of every language."""
+    return collocations.mine(_table(spark, folder, "documents"))
