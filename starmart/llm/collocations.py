@@ -45,7 +45,7 @@ LIMIT = 2000
 COVERED_PERCENT = 50
 SCALE = 1_000_000
 TABLE_BITS = 1 << 26
-PART = 4 << 20
+PART = 1 << 20  # bytes of text that a task takes at once
 
 _BREAKS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", b"\n" * 10)
 _BREAK = b"\xff"  # stands between pieces; no UTF-8 text holds this byte
@@ -67,7 +67,7 @@ def _count(rows: DataFrame, count: Callable[[str, list[bytes]], tuple[list, list
     """(lang, phrase, n) summed over what ``count`` finds in the words of each part."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_size(batches, 1):
+        for batch in by_size(batches, 1, PART):
             by_language = defaultdict(list)
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 by_language[lang].append(text)
