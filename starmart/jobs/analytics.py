@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.jobs.inputs import fact, parsed_logs, staged_logs, staged_logs_once, staged_songs, staged_songs_once
-from starmart.operators import activity, plays, reports, sketches, star
+from starmart.operators import activity, listening, plays, reports, similarity, sketches, star
 from starmart.plans.warehouse import cut_lineage
 from starmart.schema import LOGS_STAGING
 
@@ -223,3 +223,23 @@ def catalogue_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: inactivity sessions and how many reached a play, a thumbs-up, a playlist add."""
     return activity.session_funnel(staged_logs_once(spark, data_dir))
+
+
+def song_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (song, artist): plays, skips, and the thumbs and playlist adds that belong to them."""
+    return listening.song_feedback(_events_once(spark, data_dir))
+
+
+def concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: how many app sessions were open at the same time, when first, and for how long."""
+    return listening.concurrent_sessions(staged_logs(spark, data_dir))
+
+
+def artist_payout_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's subscription money split among artists, by total plays and by each subscriber's own."""
+    return listening.artist_payout_shares(_events(spark, data_dir), staged_songs_once(spark, data_dir))
+
+
+def similar_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every artist the ten artists whose listeners overlap most."""
+    return similarity.similar_artists(fact(spark, data_dir))

@@ -9,6 +9,8 @@ bucket and so is tiny next to the rows.
 
 * ``with_previous`` gives each row the columns of the row before it in its
   key's order, exactly as ``lag`` over the whole key would.
+* ``last_known`` gives each row the latest non-NULL value of a column up to and
+  including it in its key's order.
 * ``running_sum`` gives each row the sum of a column over all rows up to and
   including it in its key's order, exactly as a running window sum would.
 """
@@ -101,6 +103,20 @@ def with_next(
     )
 
 
+def last_known(df: DataFrame, keys: list[str], order: list[str], col: str, bucket: Column, name: str) -> DataFrame:
+    """Add ``name``: the latest non-NULL ``col`` per key, up to and including the row."""
+    b = df.withColumn(BUCKET, bucket)
+    w = Window.partitionBy(*keys, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    inside = b.withColumn("_inside", F.last(col, ignorenulls=True).over(w))
+    latest = b.where(F.col(col).isNotNull()).groupBy(*keys, BUCKET).agg(F.max_by(col, _order_struct(order)).alias("_latest"))
+    summary = b.select(*keys, BUCKET).distinct().join(latest, [*keys, BUCKET], "left")
+    wk = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carried = summary.select(*keys, BUCKET, F.last("_latest", ignorenulls=True).over(wk).alias("_carry"))
+    return inside.join(carried, [*keys, BUCKET], "left").select(
+        *df.columns, F.coalesce(F.col("_inside"), F.col("_carry")).alias(name)
+    )
+
+
 def running_sum(df: DataFrame, keys: list[str], order: list[str], col: str, bucket: Column, name: str) -> DataFrame:
     """Add ``name``: the running sum of ``col`` per key, in ``order``."""
     b = df.withColumn(BUCKET, bucket)
