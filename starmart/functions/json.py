@@ -115,3 +115,18 @@ def epoch_millis_to_timestamp(ms: Column) -> Column:
 def too_long(text: Column, max_bytes: int) -> Column:
     """True when ``text`` is longer than ``max_bytes`` UTF-8 bytes."""
     return F.coalesce(F.octet_length(text) > max_bytes, F.lit(False))
+
+
+def cut_to_bytes(text: Column, max_bytes: int) -> Column:
+    """The longest beginning of whole code points within ``max_bytes`` UTF-8 bytes.
+
+    The first byte beyond the limit tells where to cut: at that byte if it
+    begins a code point, else before the code point that it continues.
+    """
+    data = F.encode(text, "UTF-8")
+    # Bytes 0x80 to 0xBF continue a code point; one has at most three of them.
+    continues = lambda at: F.hex(F.substring(data, at, 1)).between("80", "BF")
+    end = F.lit(max_bytes - 3)
+    for size in (max_bytes - 2, max_bytes - 1, max_bytes):
+        end = F.when(~continues(size + 1), F.lit(size)).otherwise(end)
+    return F.when(too_long(text, max_bytes), F.decode(F.substring(data, F.lit(1), end), "UTF-8")).otherwise(text)

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.jobs.inputs import fact, new_warehouse, raw_inputs, staged_logs, staged_logs_once, staged_songs, staged_songs_once
 from starmart.operators import reports, star
-from starmart.plans import etl, exports, history
+from starmart.plans import etl, exports, history, upkeep
 from starmart.schema import ARTISTS, LOGS_STAGING, SONGPLAYS, SONGS, TIME, USERS
 from starmart.storage import saved_rows
 
 # Files that landed up to this UTC instant form the first load of an incremental run.
 FIRST_BATCH_UNTIL = "2018-12-01T00:00:00Z"
+# Catalogue files that landed up to this UTC instant were there when the log was first loaded.
+FIRST_SONGS_UNTIL = "2018-10-12T00:00:00Z"
 
 
 def _build_one(spark: SparkSession, spec, rows: DataFrame) -> DataFrame:
@@ -88,6 +91,34 @@ def incremental_etl_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.table(SONGPLAYS.name)
 
 
+def load_new_song_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A run with the early song files, then one with those that landed later; the final facts and the run that added each."""
+    wh = new_warehouse(spark)
+    inputs = raw_inputs(spark, data_dir)
+    early = inputs.landed(until=FIRST_SONGS_UNTIL).song_documents
+    etl.incremental_load(wh, etl.Inputs(inputs.log_lines, inputs.log_paths, early))
+    first_new = etl.next_songplay_id(wh)
+    etl.incremental_load(wh, inputs)
+    run = F.when(F.col("songplay_id") >= first_new, 2).otherwise(1)
+    return wh.table(SONGPLAYS.name).withColumn("load_run", run)
+
+
+def erase_cancelled_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A full run, then erasing everyone who cancelled; rows of each table before and after."""
+    wh = new_warehouse(spark)
+    inputs = raw_inputs(spark, data_dir)
+    etl.run_etl(wh, inputs)
+    return upkeep.erase_cancelled_users(wh, inputs.log_lines, inputs.log_paths)
+
+
+def recover_overlong_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A full run, then loading what was quarantined only for over-long text; the final facts."""
+    wh = new_warehouse(spark)
+    inputs = raw_inputs(spark, data_dir)
+    etl.run_etl(wh, inputs)
+    return upkeep.recover_overlong_rows(wh, inputs)
+
+
 def not_null_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL counts of every required star column, before the NULL checks."""
     return reports.not_null_report(staged_logs_once(spark, data_dir), staged_songs_once(spark, data_dir))

@@ -23,13 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.functions import json as J
-from starmart.schema import LOGS_STAGING, SONGS_STAGING, TableSpec
+from starmart.schema import DEFAULT_TEXT_WIDTH, LOGS_STAGING, SONGS_STAGING, TableSpec
 
 LOADED, BLANK, QUARANTINED = "loaded", "blank", "quarantined"
 STATUS, REASON, COLUMN = "load_status", "reason", "column_name"
 
 
-def _typed_value(col, text: Column) -> tuple[Column, Column]:
+def _typed_value(col, text: Column, cut: bool) -> tuple[Column, Column]:
     """(typed value, problem or NULL) of one staging column read from JSON text."""
     dtype = col.dtype
     if isinstance(dtype, T.IntegerType):
@@ -42,6 +42,8 @@ def _typed_value(col, text: Column) -> tuple[Column, Column]:
         ms, bad = J.coerce_integer(text, J.EPOCH_MS_MIN, J.EPOCH_MS_MAX)
         return J.epoch_millis_to_timestamp(ms), F.when(bad, F.lit(J.BAD_VALUE))
     if isinstance(dtype, T.StringType):
+        if cut and col.max_bytes == DEFAULT_TEXT_WIDTH:
+            text = J.cut_to_bytes(text, col.max_bytes)
         return text, F.when(J.too_long(text, col.max_bytes), F.lit(J.TOO_LONG))
     raise TypeError(f"unsupported staging type {dtype} for {col.name}")
 
@@ -52,11 +54,14 @@ def _field(parsed: Column, path: str, col, strict_integers: bool) -> Column:
     return J.field_text(parsed, path)
 
 
-def parse_records(df: DataFrame, text_col: str, spec: TableSpec, paths: list[str], strict_integers: bool = True) -> DataFrame:
+def parse_records(
+    df: DataFrame, text_col: str, spec: TableSpec, paths: list[str], strict_integers: bool = True, cut: bool = False
+) -> DataFrame:
     """Parse ``text_col`` of every row into ``spec``'s columns.
 
     With ``strict_integers`` a number with a point, even ``5.0``, does not fit
-    an integer column. Returns the other input columns, the staging columns, and ``load_status``,
+    an integer column. With ``cut``, text too long for a column of the usual
+    width is cut to it instead of being a fault. Returns the other input columns, the staging columns, and ``load_status``,
     ``reason`` and ``column_name`` describing the outcome.
     """
     if len(paths) != len(spec.columns):
@@ -81,7 +86,7 @@ def parse_records(df: DataFrame, text_col: str, spec: TableSpec, paths: list[str
     # Step 2: coerce each text to its column type and note its problem, if any.
     values, problems = [], []
     for i, col in enumerate(spec.columns):
-        value, problem = _typed_value(col, F.col(f"_t{i}"))
+        value, problem = _typed_value(col, F.col(f"_t{i}"), cut)
         values.append(value.alias(col.name))
         problems.append(problem.alias(f"_p{i}"))
     typed = texts.select(*carry, "_text", "_blank", "_object", *values, *problems)
@@ -121,23 +126,38 @@ def parse_records(df: DataFrame, text_col: str, spec: TableSpec, paths: list[str
     return ranked.select(*carry, F.inline(F.array(record)))
 
 
-def parse_log_lines(lines: DataFrame, paths: list[str]) -> DataFrame:
+def parse_log_lines(lines: DataFrame, paths: list[str], cut: bool = False) -> DataFrame:
     """Log lines (file_path, line_no, [landed_at,] line) parsed into staging columns.
 
     A redelivered copy of a line (same file and line number) is one line.
     Copies are removed after the parse, so the shuffle carries only the
     columns that the job goes on to use, not the raw text.
     """
-    parsed = parse_records(lines, "line", LOGS_STAGING, paths)
+    parsed = parse_records(lines, "line", LOGS_STAGING, paths, cut=cut)
     key = ["file_path", "line_no"]
     return parsed.groupBy(*key).agg(*[F.first(c).alias(c) for c in parsed.columns if c not in key])
 
 
-def parse_song_documents(docs: DataFrame, paths: list[str] | None = None) -> DataFrame:
+def parse_song_documents(docs: DataFrame, paths: list[str] | None = None, cut: bool = False) -> DataFrame:
     """Catalogue documents (file_path, landed_at, body) parsed by key name."""
     if paths is None:
         paths = [f"$['{n}']" for n in SONGS_STAGING.names]
-    return parse_records(docs, "body", SONGS_STAGING, paths, strict_integers=False)
+    return parse_records(docs, "body", SONGS_STAGING, paths, strict_integers=False, cut=cut)
+
+
+def lines_with_users(lines: DataFrame, paths: list[str]) -> DataFrame:
+    """Log lines with the user (``userId``) and ``page`` that each names, also if another column is bad.
+
+    ``told`` is false if a line is malformed or its user has no valid id, so
+    that nobody can say whose it is. Blank lines are told: they are nobody's.
+    """
+    path = dict(zip(LOGS_STAGING.names, paths))
+    parsed = F.col("_parsed")
+    user, bad = J.coerce_integer(J.integer_text(parsed, path["userId"]), J.INT32_MIN, J.INT32_MAX)
+    told = J.is_blank(F.col("line")) | (J.is_single_object(F.col("line"), parsed) & ~F.coalesce(bad, F.lit(False)))
+    return lines.withColumn("_parsed", F.try_parse_json("line")).select(
+        *lines.columns, user.cast("int").alias("userId"), J.field_text(parsed, path["page"]).alias("page"), F.coalesce(told, F.lit(False)).alias("told")
+    )
 
 
 def log_quarantine(parsed: DataFrame) -> DataFrame:

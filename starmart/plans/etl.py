@@ -292,12 +292,12 @@ LEDGER = TableSpec(
 )
 
 
-def _not_yet_loaded(wh: Warehouse, df: DataFrame, source: str) -> DataFrame:
-    """Rows of files that no earlier run loaded; the scan skips what landed before the last one."""
+def _not_yet_loaded(wh: Warehouse, df: DataFrame, source: str, in_order: bool) -> DataFrame:
+    """Rows of files that no earlier run loaded; if files land in order, the scan skips what landed before the last one."""
     if not wh.exists(LEDGER.name):
         return df
     done = wh.table(LEDGER.name).where(F.col("source") == source)
-    since = done.agg(F.max("landed_at")).first()[0]
+    since = done.agg(F.max("landed_at")).first()[0] if in_order else None
     fresh = df if since is None else df.where(F.col("landed_at") >= F.lit(since))
     return fresh.join(done.select("file_path"), "file_path", "left_anti")
 
@@ -313,22 +313,40 @@ def _new_distinct(wh: Warehouse, rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.select(*spec.names).join(existing, cond, "left_anti")
 
 
-def incremental_load(wh: Warehouse, inputs: Inputs) -> DataFrame:
+def extend(wh: Warehouse, logs: DataFrame, songs: DataFrame, others: dict[TableSpec, DataFrame]) -> None:
+    """Add staging rows to the warehouse with everything that follows from them.
+
+    New facts are the new plays matched against the whole catalogue plus the
+    earlier plays matched against new catalogue rows; dimensions gain only rows
+    they do not hold yet. The rows of ``others`` go to their tables. All new rows
+    are written aside first and appended through a journal, so that after a
+    crash ``finish_appends`` completes them.
+    """
+    old_logs, old_songs = wh.table(LOGS_STAGING.name), wh.table(SONGS_STAGING.name)
+    facts = star.fact_rows(logs, old_songs.unionByName(songs)).unionByName(star.fact_rows(old_logs, songs))
+    rows = {spec: _new_distinct(wh, found, spec) for spec, found in dimension_rows(logs, songs).items()}
+    rows |= {LOGS_STAGING: logs, SONGS_STAGING: songs, **others}
+    with saved_rows(facts) as numbered:
+        rows[SONGPLAYS] = star.with_surrogate_key(numbered, "songplay_id", next_songplay_id(wh))
+        written = {wh.write_new(df, spec): spec for spec, df in rows.items()}
+    wh.append_all(written)
+
+
+def incremental_load(wh: Warehouse, inputs: Inputs, in_order: bool = True) -> DataFrame:
     """Load only files not loaded before and extend every table to match a full run.
 
-    A ledger table records each loaded file. New facts are the new plays
-    matched against the whole catalogue plus the earlier plays matched against
-    new catalogue rows; dimensions gain only rows they do not hold yet, so a
-    late line for an old day still reaches ``time`` and ``songplays``.
+    A ledger table records each loaded file. A late line for an old day still
+    reaches ``time`` and ``songplays``, and a new song finds earlier plays. With
+    ``in_order`` no file may land with an earlier time than one loaded before;
+    set it to False for folder scans, whose landing times are the files' own.
 
-    All new rows, the ledger's included, are written aside first and appended
-    through a journal. A run that finds an unfinished one completes it before
-    it looks for new files, so a crash at any step neither loses nor doubles a
-    row. Returns ``audit_row_counts``.
+    A run that finds an unfinished one completes it before it looks for new
+    files, so a crash at any step neither loses nor doubles a row. Returns
+    ``audit_row_counts``.
     """
     wh.finish_appends(EXTENDED)
-    new_lines = _not_yet_loaded(wh, inputs.log_lines, "log")
-    new_docs = _not_yet_loaded(wh, inputs.song_documents, "song")
+    new_lines = _not_yet_loaded(wh, inputs.log_lines, "log", in_order)
+    new_docs = _not_yet_loaded(wh, inputs.song_documents, "song", in_order)
     batch = Inputs(new_lines, inputs.log_paths, new_docs)
     files = new_lines.select("file_path", "landed_at", F.lit("log").alias("source")).distinct().unionByName(
         new_docs.select("file_path", "landed_at", F.lit("song").alias("source"))
@@ -337,29 +355,14 @@ def incremental_load(wh: Warehouse, inputs: Inputs) -> DataFrame:
         run_etl(wh, batch)
         wh.overwrite(files, LEDGER)
         return audit_row_counts(wh)
-    logs = save(parse_log_lines(batch.log_lines, batch.log_paths))
-    songs = save(parse_song_documents(batch.song_documents))
-    try:
-        new_logs = logs.where(F.col(STATUS) == LOADED).select(*LOGS_STAGING.names)
-        new_songs = songs.where(F.col(STATUS) == LOADED).select(*SONGS_STAGING.names)
-        old_logs = wh.table(LOGS_STAGING.name)
-        old_songs = wh.table(SONGS_STAGING.name)
-        facts = star.fact_rows(new_logs, old_songs.unionByName(new_songs)).unionByName(star.fact_rows(old_logs, new_songs))
-        fresh = dimension_rows(new_logs, new_songs)
-        rows = {spec: _new_distinct(wh, found, spec) for spec, found in fresh.items()} | {
-            LOGS_STAGING: new_logs,
-            LOG_QUARANTINE: log_quarantine(logs),
-            SONGS_STAGING: new_songs,
-            SONG_QUARANTINE: song_quarantine(songs),
-            LEDGER: files,
-        }
-        with saved_rows(facts) as numbered:
-            rows[SONGPLAYS] = star.with_surrogate_key(numbered, "songplay_id", next_songplay_id(wh))
-            written = {wh.write_new(df, spec): spec for spec, df in rows.items()}
-        wh.append_all(written)
-    finally:
-        drop(logs)
-        drop(songs)
+    parsed_logs, parsed_songs = parse_log_lines(batch.log_lines, batch.log_paths), parse_song_documents(batch.song_documents)
+    with saved_rows(parsed_logs) as logs, saved_rows(parsed_songs) as songs:
+        extend(
+            wh,
+            logs.where(F.col(STATUS) == LOADED).select(*LOGS_STAGING.names),
+            songs.where(F.col(STATUS) == LOADED).select(*SONGS_STAGING.names),
+            {LOG_QUARANTINE: log_quarantine(logs), SONG_QUARANTINE: song_quarantine(songs), LEDGER: files},
+        )
     return audit_row_counts(wh)
 
 
