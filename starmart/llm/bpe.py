@@ -4,7 +4,8 @@ The bytes of a word start as its parts. A segment tree over the byte positions
 holds, for every live part, the rank of the pair it forms with the next one,
 and its root names the leftmost pair of the lowest rank. A merge changes three
 leaves, each in logarithmic time, so even a word of a million letters is
-encoded in n log n steps.
+encoded in n log n steps. Short words have equal trees, which are kept side by
+side in one array and merged together, one merge of every word at a time.
 
 Edge cases: a NULL or empty text has no ids and decodes to no bytes; decoding
 returns exactly the UTF-8 bytes of the text; an id outside the vocabulary is an
@@ -31,6 +32,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
+#: Sizes of the trees that are merged side by side, and how many of them; longer words are merged on their own.
+SIZES = (8, 16, 32)
+TOGETHER = 20_000
+
 
 def rank_file(folder: str | None = None) -> bytes:
     """The rank file's content, from ``folder`` or the one TOKENIZER_DIR names."""
@@ -93,18 +98,120 @@ def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+class PairRanks:
+    """Ranks of neighbouring tokens, for many pairs at once: what ``ranks`` says of their bytes put together."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        rank_of = ranks.get
+        pairs = sorted(
+            (left << 32 | right, rank)
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if (left := rank_of(token[:cut])) is not None and (right := rank_of(token[cut:])) is not None
+        )
+        self.none = len(ranks) + 1
+        self.keys, self.ranks = (np.array(column, np.int64) for column in zip(*pairs)) if pairs else (np.zeros(1, np.int64) - 1,) * 2
+        self.bytes = np.array([rank_of(bytes([byte]), -1) for byte in range(256)], np.int64)
+
+    def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        wanted = left << 32 | right
+        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        return np.where(self.keys[at] == wanted, self.ranks[at], self.none)
+
+
+def merge_words(words: list[bytes], size: int, pairs: PairRanks) -> list[bytes]:
+    """Like ``merge_word`` for words of up to ``size`` bytes, a power of two; ids as bytes.
+
+    Row ``w`` of every table belongs to word ``w``. ``ids`` holds the token that
+    starts at each byte, ``after`` and ``before`` where the neighbouring parts start.
+    """
+    count = len(words)
+    lengths = np.fromiter(map(len, words), np.int64, count)
+    text = np.frombuffer(b"".join(word.ljust(size, b"\0") for word in words), np.uint8).reshape(count, size)
+    place = np.arange(size)
+    ids = pairs.bytes[text]
+    live = place < lengths[:, None]
+    after = np.tile(place + 1, (count, 1))
+    before = np.tile(place - 1, (count, 1))
+    none = pairs.none * size
+    tree = np.full((count, 2 * size), none)
+    first, second = np.nonzero(live[:, 1:])
+    rank = pairs(ids[first, second], ids[first, second + 1])
+    tree[first, size + second] = np.where(rank < pairs.none, rank * size + second, none)
+    node = size
+    while node > 1:
+        tree[:, node // 2 : node] = np.minimum(tree[:, node : 2 * node : 2], tree[:, node + 1 : 2 * node : 2])
+        node //= 2
+
+    def put(word: np.ndarray, start: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+        """Store the rank of the pair that starts at ``start`` and update the tree above it."""
+        rank = pairs(left, right)
+        climb(word, start, np.where(rank < pairs.none, rank * size + start, none))
+
+    flat, width = tree.ravel(), 2 * size
+
+    def climb(word: np.ndarray, start: np.ndarray, value: np.ndarray | int) -> None:
+        row, node = word * width, start + size
+        flat[row + node] = value
+        while node.size and node[0] > 1:
+            node = node >> 1
+            child = row + 2 * node
+            flat[row + node] = np.minimum(flat[child], flat[child + 1])
+
+    word = np.flatnonzero(tree[:, 1] < none)
+    while len(word):
+        best = tree[word, 1]
+        left = best % size
+        right = after[word, left]
+        stop = after[word, right]
+        ids[word, left] = best // size
+        live[word, right] = False
+        after[word, left] = stop
+        climb(word, right, none)
+        follows = stop < lengths[word]
+        w, start, end = word[follows], left[follows], stop[follows]
+        before[w, end] = start
+        put(w, start, ids[w, start], ids[w, end])
+        climb(word[~follows], left[~follows], none)
+        leads = left > 0
+        w, start = word[leads], left[leads]
+        earlier = before[w, start]
+        put(w, earlier, ids[w, earlier], ids[w, start])
+        word = word[tree[word, 1] < none]
+
+    ends = np.cumsum(live.sum(axis=1)) * 4
+    packed = ids[live].astype("<u4").tobytes()
+    return [packed[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
+
+
 @lru_cache(maxsize=2)
 def _encoder(content: bytes, pattern: str) -> PieceEncoder:
     """One encoder per worker process, so that tasks share what it remembers."""
     ranks = parse_ranks(content)
+    pairs = PairRanks(ranks)
     spaces = pattern.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}")
     split = regex.compile(spaces).findall
 
-    def encode(piece: str) -> bytes:
-        ids = [i for word in split(piece) for i in merge_word(word.encode(), ranks)]
-        return np.array(ids, "<u4").tobytes()
-
-    return PieceEncoder(encode, remembered=500_000)
+    def encode(pieces: list[str]) -> list[bytes]:
+        words = [split(piece) for piece in pieces]
+        known, by_size = {}, {size: ([], []) for size in SIZES}
+        for word in set().union(*words):
+            data = word.encode()
+            rank = ranks.get(data)
+            if rank is not None:
+                known[word] = rank.to_bytes(4, "little")
+            elif len(data) > SIZES[-1]:
+                known[word] = np.array(merge_word(data, ranks), "<u4").tobytes()
+            else:
+                texts, parts = by_size[next(size for size in SIZES if len(data) <= size)]
+                texts.append(word)
+                parts.append(data)
+        for size, (texts, parts) in by_size.items():
+            for start in range(0, len(parts), TOGETHER):
+                known.update(zip(texts[start : start + TOGETHER], merge_words(parts[start : start + TOGETHER], size, pairs)))
+        return [b"".join(map(known.__getitem__, found)) for found in words]
+
+    return PieceEncoder(encode, remembered=250_000)
 
 
 @lru_cache(maxsize=2)
@@ -121,7 +228,7 @@ def encode(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value, pattern)
         for batch in small_batches(batches):
-            ids = [encoder(t.as_py()) for t in batch.column(1)]
+            ids = encoder(batch.column(1).to_pylist())
             counts = pa.array([len(i) // 4 for i in ids], pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), counts, pa.array(ids, pa.binary())], names=[key, "n_tokens", "ids"])
 

@@ -1,10 +1,13 @@
 """Splitting texts into pieces that a byte-level tokenizer encodes independently.
 
-Byte-level BPE never merges across the space before a word, so a text's ids
-are the ids of its pieces, cut before every single space that a visible
-character follows. Words repeat, so each worker remembers the pieces it has
-encoded. The memory is emptied when it holds a set number of pieces; results
-do not depend on it.
+Byte-level BPE never merges across the space before a word or around a single
+newline between visible characters, so a text's ids are the ids of its pieces,
+cut at those places. Words repeat: the different pieces of a batch of texts are
+looked up once, and only those not met lately are encoded, all in one call.
+
+What a worker remembers is bounded: when ``remembered`` pieces are held, they
+become the older generation, of which those still in use move on and the others
+are forgotten. Results do not depend on it.
 """
 
 from __future__ import annotations
@@ -14,50 +17,42 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 
-_BEFORE_WORD = re.compile(r" (?=\S)")
-_BETWEEN_LINES = re.compile(r"(?<=\S)\n(?=\S)")
-_ENDINGS = frozenset(".,;:!?")
+# A piece that follows a space is held without it; one that begins with a newline follows no space.
+_CUT = re.compile(r" (?=\S)|(?<=\S)(?=\n\S)")
+_OTHER_SPACE = re.compile(r"[^\S \n]")
 
 
-class _Encoded(dict):
-    """Bytes of the ids of each piece, computed when first asked for.
-
-    A single newline between visible characters is a token of its own, and so
-    is the punctuation that ends a word; such pieces are put together from
-    their parts, which are far fewer.
-    """
-
-    def __init__(self, encode: Callable[[str], bytes], before: str, bare: _Encoded | None = None):
-        self.encode, self.before, self.bare = encode, before, self if bare is None else bare
-
-    def __missing__(self, piece: str) -> bytes:
-        head, *lines = _BETWEEN_LINES.split(piece)
-        if lines:  # almost always unique, so not worth remembering
-            return self[head] + b"".join(self.bare["\n"] + self.bare[line] for line in lines)
-        if len(piece) > 1 and piece[-1] in _ENDINGS and piece[-2].isalnum():
-            ids = self[piece[:-1]] + self.bare[piece[-1]]
-        else:
-            ids = self.encode(self.before + piece)
-        self[piece] = ids
-        return ids
+def _pieces(text: str) -> list[str]:
+    neighbours = any(pair in text for pair in ("  ", "\n\n", " \n", "\n "))
+    if neighbours or text[:1].isspace() or text[-1:].isspace() or _OTHER_SPACE.search(text):
+        return _CUT.split(text)
+    return text.replace("\n", " \n").split(" ")  # the same cuts, found sooner
 
 
 class PieceEncoder:
-    """Encodes whole texts with ``encode``, which turns one piece into the bytes of its ids."""
-
-    def __init__(self, encode: Callable[[str], bytes], remembered: int):
-        self.remembered = remembered
-        self.first = _Encoded(encode, "")
-        self.later = _Encoded(encode, " ", self.first)
-
-    def __call__(self, text: str | None) -> bytes:
-        if not text:
-            return b""
-        for known in (self.first, self.later):
-            if len(known) > self.remembered:
-                known.clear()
-        first, *later = _BEFORE_WORD.split(text)
-        return self.first[first] + b"".join(map(self.later.__getitem__, later))
+    """Encodes whole texts with ``encode``, which turns each of some strings into the bytes of its ids."""
+
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], remembered: int):
+        self.encode, self.remembered = encode, remembered
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def _learn(self, pieces: set[str]) -> None:
+        if len(self.recent) > self.remembered:
+            self.older, self.recent = self.recent, {}
+        unknown = pieces - self.recent.keys()
+        for piece in unknown & self.older.keys():
+            self.recent[piece] = self.older[piece]
+        new = list(unknown - self.older.keys())
+        self.recent.update(zip(new, self.encode([p if p[:1] == "\n" else " " + p for p in new])))
+
+    def __call__(self, texts: list[str | None]) -> list[bytes]:
+        """The bytes of the ids of every text; none for NULL."""
+        split = [_pieces(text or "") for text in texts]
+        firsts = self.encode([pieces.pop(0) for pieces in split])
+        self._learn(set().union(*split))
+        known = self.recent.__getitem__
+        return [first + b"".join(map(known, pieces)) for first, pieces in zip(firsts, split)]
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:

@@ -68,13 +68,31 @@ def _encoder(content: bytes) -> PieceEncoder:
     model = tokenizer.model
     letters = _byte_letters()
 
-    def encode(piece: str) -> bytes:
-        if piece.removeprefix(" ").isalpha():  # one word: the model alone gives the same ids sooner
-            word = piece.encode().decode("latin-1").translate(letters)
+    @lru_cache(maxsize=300_000)
+    def encode_part(part: str) -> bytes:
+        if part.removeprefix(" ").isalpha():  # one word: the model alone gives the same ids sooner
+            if part.isascii():
+                word = part.replace(" ", letters[ord(" ")])
+            else:
+                word = part.encode().decode("latin-1").translate(letters)
             return array("I", [token.id for token in model.tokenize(word)]).tobytes()
-        return array("I", tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        return array("I", tokenizer.encode(part, add_special_tokens=False).ids).tobytes()
 
-    return PieceEncoder(encode, remembered=1_000_000)
+    single = {mark: encode_part(mark) for mark in "\n.,;:!?"}
+
+    def encode(pieces: list[str]) -> list[bytes]:
+        """The newline before a word and the mark that ends it are tokens of their own; the words between repeat more."""
+        result = []
+        for piece in pieces:
+            start = end = b""
+            if piece[-1:] in single and piece[-2:-1].isalpha():
+                piece, end = piece[:-1], single[piece[-1]]
+            if piece[:1] == "\n" and piece[1:].isalpha():
+                piece, start = piece[1:], single["\n"]
+            result.append(start + encode_part(piece) + end)
+        return result
+
+    return PieceEncoder(encode, remembered=300_000)
 
 
 def _byte_letters() -> dict[int, str]:
@@ -97,7 +115,8 @@ def tokenized(docs: DataFrame, tokenizer: bytes, key: str, text: str, end_id: in
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
         for batch in small_batches(batches):
-            ids = [np.frombuffer(encoder(t.as_py()) + end, "<u4").astype(width).tobytes() for t in batch.column(1)]
+            found = encoder(batch.column(1).to_pylist())
+            ids = [np.frombuffer(i + end, "<u4").astype(width).tobytes() for i in found]
             checks = pa.array(map(zlib.crc32, ids), pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), checks, pa.array(ids, pa.binary())], names=["key", "check", "ids"])
 
