@@ -44,7 +44,7 @@ FEWEST = 10
 LIMIT = 2000
 COVERED_PERCENT = 50
 SCALE = 1_000_000
-TABLE_BITS = 1 << 26
+TABLE_BITS = 1 << 24
 PART = 1 << 20  # bytes of text that a task takes at once
 
 _BREAKS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", b"\n" * 10)

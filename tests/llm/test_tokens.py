@@ -8,6 +8,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from starmart.llm import bpe, huffman, pitman_yor, token_files
+from starmart.llm.pieces import PieceEncoder
 
 
 def test_bpe_agrees_with_tiktoken():
@@ -16,8 +17,12 @@ def test_bpe_agrees_with_tiktoken():
     encode = bpe._encoder(content, bpe.SPLIT_PATTERN)
     rng = random.Random(1)
     texts = ["".join(rng.choice("ab.,  \n\t'stre\x1c\x85\xa0é漢9!😀") for _ in range(rng.randint(0, 30))) for _ in range(3000)]
-    for text in [*texts, "ab" * 5000, "a\n" * 3000]:
-        assert np.frombuffer(encode(text), "<u4").tolist() == known.encode_ordinary(text)
+    texts += ["ab" * 5000, "a\n" * 3000]
+    want = [known.encode_ordinary(text) for text in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encode(texts)] == want
+    forgetful = PieceEncoder(encode.encode, remembered=20)
+    batches = [ids for start in range(0, len(texts), 50) for ids in forgetful(texts[start : start + 50])]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in batches] == want
 
 
 def test_round_trip_returns_every_text(odd_documents, no_documents):
