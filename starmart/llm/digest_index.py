@@ -15,6 +15,8 @@ Adding a batch again changes nothing and gives the same verdicts.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,10 +46,31 @@ class DigestIndex:
         """An empty index under a name that nothing has used yet."""
         return cls(spark, f"digest_index_{uuid.uuid4().hex[:12]}", buckets)
 
+    @classmethod
+    @contextmanager
+    def temporary(cls, spark: SparkSession, buckets: int = 16) -> Iterator[DigestIndex]:
+        """An empty index that is dropped when the block ends; the verdicts it gave stay readable."""
+        index = cls.new(spark, buckets)
+        try:
+            yield index
+        finally:
+            spark.sql(f"DROP TABLE IF EXISTS {index.name}")
+
+    def _create(self, key_type: str) -> None:
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} (digest BINARY, keep_id {key_type}) USING parquet "
+            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS"
+        )
+
     def _append(self, groups: DataFrame) -> None:
         writer = groups.repartition(self.buckets, "digest").write.mode("append").format("parquet")
         writer.bucketBy(self.buckets, "digest").sortBy("digest").saveAsTable(self.name)
 
+    def unknown(self, groups: DataFrame) -> DataFrame:
+        """The rows of ``groups`` whose digest the index does not hold yet."""
+        known = self.spark.table(self.name).select("digest").hint("merge")
+        return groups.join(known, "digest", "left_anti")
+
     def add(self, batch: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
         """Index a batch; one row per row of it: key, keep_id, group_size, kept, text_sha256.
 
@@ -69,11 +92,8 @@ class DigestIndex:
             F.max(F.struct(F.col(key).alias("key"), "number")).alias("last"), F.count(F.lit(1)).alias("group_size")
         )
         groups = save(groups.select("digest", F.col("last.key").alias("keep_id"), F.col("last.number").alias("winner"), "group_size"))
-        found = groups.select("digest", "keep_id")
-        if self.spark.catalog.tableExists(self.name):
-            known = self.spark.table(self.name).hint("merge")
-            found = found.join(known.select("digest"), "digest", "left_anti")
-        self._append(found)
+        self._create(groups.schema["keep_id"].dataType.simpleString())
+        self._append(self.unknown(groups.select("digest", "keep_id")))
         indexed = self.spark.table(self.name).withColumnRenamed("keep_id", "indexed_id")
         groups = save(groups.join(indexed, "digest"))
         stays = (F.col("number") == F.col("winner")) & F.col("keep_id").eqNullSafe(F.col("indexed_id"))

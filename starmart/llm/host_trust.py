@@ -4,7 +4,8 @@ Rules judge the hosts and paths they name. Every other url is judged by its
 host's place in the link graph: trust starts at the hosts that the rules allow
 and follows links (personalised PageRank), distrust starts at the hosts that
 they block and follows links backwards, because who links to a bad host is
-suspect. A host whose distrust exceeds its trust is blocked.
+suspect. A host is blocked if its distrust is at least ``BLOCKED_FROM`` and
+exceeds its trust, so a far link to a blocked host does not condemn it.
 
 A host is a seed when the rules allow, or block, more than half of its pages,
 so one blocked path does not condemn a whole site.
@@ -29,7 +30,10 @@ from starmart.storage import drop, save
 #: Share of a host's standing that its neighbours receive at each step.
 DAMPING = 0.5
 
-#: Propagation ends when no host's trust or distrust grows by more than this share of itself.
+#: Distrust from which a host can be blocked; a blocked host itself starts with 1.
+BLOCKED_FROM = 0.1
+
+#: Propagation ends when no host's trust or distrust grows by more than this share of itself, or of ``BLOCKED_FROM`` if that is more.
 TOLERANCE = 1e-4
 
 _LINK = r"""(?i)<a\b[^>]*?\bhref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
@@ -103,11 +107,12 @@ def spread(seeds: DataFrame, links: DataFrame) -> DataFrame:
     """(host, trust, distrust) of every host that the seeds (host, trust, distrust) reach.
 
     Each step passes on ``DAMPING`` of what the last one moved, so what still
-    arrives at a host shrinks against what it has, and the loop ends. Hosts are
-    judged one by one: how many others there are does not matter.
+    arrives at a host shrinks against what it has, and the loop ends, after some
+    seventeen steps along a chain of any length. Hosts are judged one by one:
+    how many others there are does not matter.
     """
     reached = save(seeds.select("host", "trust", "distrust", F.col("trust").alias("new_trust"), F.col("distrust").alias("new_distrust")))
-    changed = " OR ".join(f"new_{kind} > {TOLERANCE} * {kind}" for kind in ("trust", "distrust"))
+    changed = " OR ".join(f"new_{kind} > {TOLERANCE} * greatest({kind}, {BLOCKED_FROM})" for kind in ("trust", "distrust"))
     none = F.lit(0.0)
     while not reached.where(changed).isEmpty():
         onward = links.join(reached.where("new_trust > 0"), F.col("source") == F.col("host")).select(
@@ -140,7 +145,7 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], key: str = "page_id", url
         "found", matching_rule(F.col("host"), F.col("path"), rules)
     )
     standing = spread(_seeds(judged), host_links(pages, url, html))
-    distrusted = save(standing.where("distrust > trust").select("host", F.lit("block").alias("by_links")))
+    distrusted = save(standing.where(f"distrust > trust AND distrust >= {BLOCKED_FROM}").select("host", F.lit("block").alias("by_links")))
     return judged.join(distrusted, "host", "left").select(
         key, "host", "path", F.col("found.text").alias("rule"), F.coalesce("found.verdict", "by_links", F.lit("allow")).alias("verdict")
     )

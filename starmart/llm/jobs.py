@@ -46,7 +46,8 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document the one that stays of all with the same text."""
-    return DigestIndex.new(spark).add(_table(spark, folder, "documents"))
+    with DigestIndex.temporary(spark) as index:
+        return index.add(_table(spark, folder, "documents"))
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +72,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document for each distinct text."""
-    return drop_copies(docs, DigestIndex.new(spark))
+    with DigestIndex.temporary(spark) as index:
+        return drop_copies(docs, index)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """Main text of web pages, with each site's recurring template removed.
 
 A first pass hashes every container element of a page (its tags, classes and
-text) and Spark counts the hashes per host. A subtree that recurs on many
-different pages of a host is template. The second pass walks each page again
-and collects its text by blocks, leaving out the template subtrees and the
-elements that name themselves as something other than content: menus, page
-headers, footers, sidebars, notices, adverts, forms, scripts and comments.
+text), menus, footers and adverts included, and Spark counts the hashes per
+host. A subtree that recurs on many different pages of a host is template. The
+second pass walks each page again and collects its text by blocks, without the
+template subtrees. What a page shows only once cannot be found like this, so of
+the rest the elements go that name themselves as something other than content:
+menus, page headers, footers, sidebars, notices, adverts, forms and comments.
 Where a page has an ``article`` or ``main`` element, only text inside counts.
 
 Copies of one page under several urls count once, and a subtree that holds
@@ -21,6 +22,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -40,10 +42,9 @@ INLINE = set(
     "sub sup time tt u var wbr".split()
 )
 CONTAINERS = set("aside details div dl fieldset figure footer form header nav ol section table ul".split())
-NOT_CONTENT = set(
-    "aside audio button canvas dialog footer form head iframe menu nav noscript object script select style svg template "
-    "textarea title video".split()
-)
+NOT_CONTENT = set("aside button dialog footer form menu nav".split())
+#: Elements whose characters are no text of the page.
+SILENT = set("audio canvas head iframe noscript object script select style svg template textarea title video".split())
 #: Words in a class, id or role that mark an element as something other than content.
 LABELS = set(
     "ad ads adverts advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
@@ -54,20 +55,26 @@ _WORD = re.compile(r"[a-z0-9]+")
 
 
 class _Element:
-    __slots__ = ("digest", "first_block", "hidden", "main", "shape", "tag")
+    __slots__ = ("digest", "first_block", "hidden", "main", "shape", "silent", "tag")
 
-    def __init__(self, tag: str, shape: str, hidden: bool, main: bool, first_block: int):
-        self.tag, self.shape, self.hidden, self.main, self.first_block = tag, shape, hidden, main, first_block
+    def __init__(self, tag: str, shape: str, silent: bool, hidden: bool, main: bool, first_block: int):
+        self.tag, self.shape, self.silent, self.hidden, self.main, self.first_block = tag, shape, silent, hidden, main, first_block
         self.digest = [shape]
 
 
+class _Block(NamedTuple):
+    text: str
+    main: bool  # stands in the main element
+    hidden: bool  # stands in an element that names itself as something other than content
+
+
 class Page(HTMLParser):
     """One pass over a page: text blocks, and the container subtrees with the blocks they span."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open = [_Element("", "", False, False, 0)]
-        self.blocks: list[tuple[str, bool]] = []  # text, and whether it stands in the main element
+        self.open = [_Element("", "", False, False, False, 0)]
+        self.blocks: list[_Block] = []
         self.subtrees: list[tuple[int, int, int]] = []  # hash, first block, end
         self.inline: list[str] = []
         self.feed(html)
@@ -80,7 +87,7 @@ class Page(HTMLParser):
         text = " ".join("".join(self.inline).split())
         self.inline = []
         if text:
-            self.blocks.append((text, self.open[-1].main))
+            self.blocks.append(_Block(text, self.open[-1].main, self.open[-1].hidden))
 
     def _leave(self) -> None:
         top = self.open[-1]
@@ -88,8 +95,9 @@ class Page(HTMLParser):
             self._end_block()
         self.open.pop()
         digest = xxh3_64_intdigest("\x00".join(top.digest).encode("utf-8", "replace"))
-        self.open[-1].digest.append(f"{digest:x}")
-        if top.tag in CONTAINERS and not top.hidden and len(self.blocks) > top.first_block:
+        around = self.open[-1]  # its own hash does not depend on what a menu or advert inside it says
+        around.digest.append(top.shape if top.hidden and not around.hidden else f"{digest:x}")
+        if top.tag in CONTAINERS and not top.silent and len(self.blocks) > top.first_block:
             self.subtrees.append((digest - (1 << 63), top.first_block, len(self.blocks)))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -105,9 +113,11 @@ class Page(HTMLParser):
         named = {k: (v or "").lower() for k, v in attrs if k in ("class", "id", "role", "hidden")}
         labelled = "hidden" in named or not LABELS.isdisjoint(_WORD.findall(" ".join(named.values())))
         page_header = tag == "header" and not around.main
-        hidden = around.hidden or tag in NOT_CONTENT or page_header or (labelled and tag not in ("html", "body"))
-        main = around.main or (tag in ("article", "main") and not hidden)
-        self.open.append(_Element(tag, f"{tag} {named.get('class', '')}", hidden, main, len(self.blocks)))
+        other = tag in NOT_CONTENT or page_header or (labelled and tag not in ("html", "body"))
+        silent = around.silent or tag in SILENT or (other and tag in INLINE)  # the block around an inline element goes on
+        hidden = around.hidden or (other and tag not in INLINE)
+        main = around.main or (tag in ("article", "main") and not hidden and not silent)
+        self.open.append(_Element(tag, f"{tag} {named.get('class', '')}", silent, hidden, main, len(self.blocks)))
 
     def handle_endtag(self, tag: str) -> None:
         if any(e.tag == tag for e in self.open[1:]):
@@ -117,26 +127,27 @@ class Page(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         top = self.open[-1]
-        if not top.hidden:
+        if not top.silent:
             self.inline.append(data)
             if not data.isspace():
                 top.digest.append(data)
 
-    def text(self, templates: set[int]) -> str:
-        """The main blocks in page order, without those of template subtrees."""
-        has_main = any(main for _, main in self.blocks)
-        wanted = [main or not has_main for _, main in self.blocks]
+    def split(self, templates: set[int]) -> tuple[str, int]:
+        """The main blocks in page order, without those of template subtrees, and how many characters these have."""
+        own = [True] * len(self.blocks)
         for _, first, end in self.own_subtrees(templates):
-            wanted[first:end] = [False] * (end - first)
-        return "\n".join(text for (text, _), keep in zip(self.blocks, wanted) if keep)
+            own[first:end] = [False] * (end - first)
+        has_main = any(b.main and not b.hidden for b in self.blocks)
+        left = (b.text for b, keep in zip(self.blocks, own) if keep and not b.hidden and (b.main or not has_main))
+        return "\n".join(left), sum(len(b.text) for b, keep in zip(self.blocks, own) if not keep)
 
     def own_subtrees(self, among: set[int] | None = None) -> list[tuple[int, int, int]]:
-        """Subtrees with at most half of the page's text; only those in ``among``, if given."""
+        """Subtrees with at most half of the text that is not hidden; only those in ``among``, if given."""
         if not self.subtrees or among is not None and not among:
             return []
         ends = [0]
-        for text, _ in self.blocks:
-            ends.append(ends[-1] + len(text))
+        for block in self.blocks:
+            ends.append(ends[-1] + (0 if block.hidden else len(block.text)))
         return [s for s in self.subtrees if (among is None or s[0] in among) and 2 * (ends[s[2]] - ends[s[1]]) <= ends[-1]]
 
 
@@ -153,7 +164,7 @@ def subtree_hashes(pages: DataFrame, url: str = "url", html: str = "html") -> Da
             hosts, sources, texts, found = [], [], [], []
             for host, source, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
                 page = Page(html.as_py() or "")
-                body = "\n".join(text for text, _ in page.blocks)
+                body = "\n".join(b.text for b in page.blocks if not b.hidden)
                 own = [None, *{s[0] for s in page.own_subtrees()}]
                 hosts += [host] * len(own)
                 sources += [source] * len(own)
@@ -178,16 +189,18 @@ def site_templates(pages: DataFrame, url: str = "url", html: str = "html") -> Da
 
 
 def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
-    """One row per page: key, url, text and n_chars."""
+    """One row per page: key, url, text, n_chars and template_chars, the characters found in the site's templates."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             templates = (set(t or ()) for t in batch.column(3).to_pylist())
-            texts = [Page(h.as_py() or "").text(t) for h, t in zip(batch.column(2), templates)]
-            lengths = pa.array([len(t) for t in texts], pa.int64())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string()), lengths], names=[key, url, "text", "n_chars"])
+            found = [Page(h.as_py() or "").split(t) for h, t in zip(batch.column(2), templates)]
+            texts = pa.array([text for text, _ in found], pa.string())
+            lengths = pa.array([len(text) for text, _ in found], pa.int64())
+            shared = pa.array([n for _, n in found], pa.int64())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], texts, lengths, shared], names=[key, url, "text", "n_chars", "template_chars"])
 
     rows = pages.select(key, url, F.col(html).alias("html"), url_host(F.col(url)).alias("host"), F.xxhash64(html).alias("source"))
     joined = rows.join(site_templates(pages, url, html), ["host", "source"], "left").select(key, url, "html", "templates")
     kinds = {f.name: f.dataType.simpleString() for f in pages.schema}
-    return joined.mapInArrow(run, f"`{key}` {kinds[key]}, `{url}` string, text string, n_chars long")
+    return joined.mapInArrow(run, f"`{key}` {kinds[key]}, `{url}` string, text string, n_chars long, template_chars long")

@@ -70,6 +70,18 @@ def test_index_rejects_texts_of_earlier_batches(spark):
     assert later == {3: (1, False), 4: (4, True)}
 
 
+def test_every_batch_is_joined_with_the_index(odd_documents, spark):
+    def plan_of_new(index):
+        return index.unknown(spark.table(index.name))._jdf.queryExecution().executedPlan().toString()
+
+    with DigestIndex.temporary(spark, 4) as index:
+        rows = index.add(odd_documents)
+        assert "SortMergeJoin" in plan_of_new(index) and "LeftAnti" in plan_of_new(index)
+        assert index.unknown(spark.table(index.name)).isEmpty()
+    assert not spark.catalog.tableExists(index.name)
+    assert rows.count() == 10
+
+
 def test_copies_are_dropped_with_columns_unchanged(odd_documents, no_documents, spark):
     kept = drop_copies(odd_documents, DigestIndex.new(spark, 4))
     assert kept.columns == odd_documents.columns and kept.count() == 7

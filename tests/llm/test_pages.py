@@ -34,6 +34,13 @@ def test_distrust_flows_back_along_links(spark):
     assert got == {1: "block", 2: "allow", 3: "block", 4: "block", 5: "allow"}
 
 
+def test_far_links_to_a_blocked_host_do_not_block(spark):
+    rows = [(0, "http://h0.net/es/", "")]
+    rows += [(i, f"http://h{i}.net/", f'<a href="http://h{i - 1}.net/">l</a>') for i in range(1, 40)]
+    got = {r.page_id: r.verdict for r in host_trust.judge_urls(pages(spark, *rows), RULES).collect()}
+    assert got == {i: "block" if i <= 3 else "allow" for i in range(40)}  # distrust halves at each link
+
+
 def test_verdicts_do_not_depend_on_unrelated_hosts(spark):
     rows = [(1, "http://bad.net/es/1", ""), (2, "http://farm.org/1", '<a href="https://bad.net/">l</a>')]
     rows += [(10 + i, f"http://shop{i}.com/", "") for i in range(10_000)]
@@ -60,6 +67,16 @@ def test_recurring_subtrees_of_a_host_are_removed(spark):
     assert got[12] == "The same story on every page."
 
 
+def test_menus_and_boxes_inside_the_article_are_templates(spark):
+    box = "<div class=q><p>All about our site</p></div>"
+    story = lambda i: f"<p>Story number {i} is much longer than the box.</p>"
+    page = lambda i: f"<nav><ul><li>Home<li>News</ul></nav><article>{story(i)}{box}<div class=ad>Buy {i}</div></article>"
+    rows = [(i, f"http://a.org/{i}", page(i)) for i in range(6)] + [(9, "http://b.org/", page(9))]
+    got = {r.page_id: (r.text, r.template_chars) for r in site_templates.main_text(pages(spark, *rows)).collect()}
+    assert got[3] == ("Story number 3 is much longer than the box.", len("HomeNewsAll about our site"))
+    assert got[9] == ("Story number 9 is much longer than the box.\nAll about our site", 0)
+
+
 def test_boxes_of_many_sections_are_removed(spark):
     box = lambda i: f"<div class=q><p>All about section {'abcdefgh'[i % 8]}</p></div>"
     body = lambda i: f"<div><p>Story number {i} is much longer than the box.</p></div>"
