@@ -32,8 +32,8 @@ from xxhash import xxh3_64_intdigest
 from starmart.llm.host_trust import url_host
 from starmart.storage import save
 
-#: A subtree is template if so many different pages of its host have it, times the
-#: decimal logarithm of the host's pages: a section's own box counts on a host of any size, chance repeats do not.
+#: A subtree is template if so many different pages of its host have it, and as many more for each
+#: tenfold of the host's pages beyond a hundred: a section's own box counts on a host of any size, chance repeats do not.
 MIN_PAGES = 5
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -182,7 +182,7 @@ def site_templates(pages: DataFrame, url: str = "url", html: str = "html") -> Da
     found = save(subtree_hashes(pages, url, html))
     counts = save(found.select("host", "page", "subtree").distinct().groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n")))
     total = counts.where("subtree IS NULL").select("host", F.col("n").alias("pages"))
-    enough = MIN_PAGES * F.greatest(F.lit(1.0), F.log10("pages"))
+    enough = MIN_PAGES * F.greatest(F.lit(1.0), F.log10("pages") - 1)
     common = counts.where(f"subtree IS NOT NULL AND n >= {MIN_PAGES}").join(total, "host").where(F.col("n") >= enough)
     own = found.join(common.select("host", "subtree"), ["host", "subtree"])
     return save(own.groupBy("host", "source").agg(F.collect_set("subtree").alias("templates")))
