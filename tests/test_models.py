@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from compare import data_root
 from starmart.jobs import analytics, learning
 from starmart.jobs.inputs import fact
+from starmart.operators import models
 
 
 def test_pagerank_matches_linear_solve(spark):
@@ -56,3 +57,17 @@ def test_upgrade_scores_only_free_users(spark):
     scores = learning.upgrade_propensity(spark, d)
     assert scores.where("upgrade_score < 0 OR upgrade_score > 1").count() == 0
     assert scores.count() > 0
+
+
+def test_no_plays_give_no_recommendations(spark):
+    users = spark.createDataFrame([(1,), (2,)], "user_id int")
+    none = spark.createDataFrame([], "user_id int, song_id string")
+    got = models.song_recommendations(none, users)
+    assert got.columns == ["user_id", "rank", "song_id", "score"] and got.isEmpty()
+
+
+def test_dense_numbers_have_no_gaps(spark):
+    keys = spark.range(1000).selectExpr("CAST(id AS string) AS song_id").repartition(7)
+    numbered = models.dense_index(keys, "song_id", "item")
+    assert sorted(r.item for r in numbered.collect()) == list(range(1000))
+    assert numbered.exceptAll(numbered).isEmpty()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.plans import etl, exports, history
 from starmart.plans.warehouse import Warehouse
 from starmart.operators import activity, plays
-from starmart.schema import LOGS_STAGING, SONGPLAYS, TIME
+from starmart.schema import LOGS_STAGING, SONGPLAYS, TIME, USERS
 from starmart.sources import NoInputFiles, key_paths
 
 PATHS = key_paths(LOGS_STAGING.names)
@@ -321,3 +321,18 @@ def test_append_from_a_session_with_other_settings(spark):
     rows = wh.row_count("time")
     etl.run_etl_append(Warehouse.open(spark, wh.database, buckets=5), make_inputs(spark))
     assert wh.row_count("time") == 2 * rows
+
+
+def test_dimension_files_are_sorted_and_do_not_overlap(spark):
+    wh = Warehouse.create(spark)
+    keys = [(7919 * i) % 5000 for i in range(5000)]
+    users = spark.createDataFrame([(k, "Ada", "One", "F", "free") for k in keys], ", ".join(f"{c.name} {c.dtype.simpleString()}" for c in USERS.columns))
+    wh.overwrite(users.repartition(4), USERS)
+    ranges = []
+    for path in wh.table("users").inputFiles():
+        found = [r[0] for r in spark.read.parquet(path).select("user_id").collect()]  # one small file is read by one task, in order
+        assert found == sorted(found)
+        ranges.append((found[0], found[-1]))
+    ranges.sort()
+    assert all(last < first for (_, last), (first, _) in zip(ranges, ranges[1:]))
+    assert wh.row_count("users") == 5000
