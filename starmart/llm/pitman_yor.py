@@ -267,14 +267,23 @@ def _strength(words: DataFrame, discount: float, strength: float) -> float:
     return strength
 
 
-def _seat_pairs(pairs: DataFrame, words: DataFrame, discount: float, strength: float, seed: int, draws: int) -> DataFrame:
-    """(before, word, n, tables): the pairs with their mean tables over ``draws``.
+def _weighed(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """``pairs`` with p of their word and fresh of the word before.
 
-    ``words`` has id, p, the probability without context, and opened, the
-    tables in the restaurant of what follows the word.
+    ``words`` has id, p, the probability without context, fresh, the weight of
+    a new table after the word, and common. The common words, at most
+    ``COMMON_SHARE``, are sent to every task, so only pairs with another word
+    are shuffled.
     """
-    fresh = words.select(F.col("id").alias("before"), (strength + discount * F.col("opened")).alias("fresh"))
-    weighed = pairs.join(words.select(F.col("id").alias("word"), "p"), "word").join(fresh, "before")
+    p, fresh = words.select(F.col("id").alias("word"), "p", "common"), words.select(F.col("id").alias("before"), "fresh", "common")
+    common = [F.broadcast(side.where("common").drop("common")) for side in (p, fresh)]
+    met = pairs.join(common[0], "word", "left").join(common[1], "before", "left")
+    others = met.where("p IS NULL OR fresh IS NULL").drop("p", "fresh").join(p.drop("common"), "word").join(fresh.drop("common"), "before")
+    return met.where("p IS NOT NULL AND fresh IS NOT NULL").unionByName(others)
+
+
+def _seat_pairs(pairs: DataFrame, words: DataFrame, discount: float, seed: int, draws: int) -> DataFrame:
+    """(before, word, n, tables): the pairs with their mean tables over ``draws``, given ``words`` as for ``_weighed``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rng = np.random.default_rng([seed, TaskContext.get().partitionId()])
@@ -283,7 +292,7 @@ def _seat_pairs(pairs: DataFrame, words: DataFrame, discount: float, strength: f
             tables = sum(seat(n, weight, discount, rng) for _ in range(draws)) / draws
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(tables)], names=["before", "word", "n", "tables"])
 
-    rows = weighed.select("before", "word", "n", (F.col("fresh") * F.col("p")).alias("weight"))
+    rows = _weighed(pairs, words).select("before", "word", "n", (F.col("fresh") * F.col("p")).alias("weight"))
     return rows.mapInArrow(run, "before long, word long, n long, tables double")
 
 
@@ -357,13 +366,19 @@ def train(texts: DataFrame, seed: int = 0) -> Model:
         p = (F.col("n") - F.lit(discount) * F.col("tables") + F.lit(grown) * F.col("fresh")) / F.lit(total)
         return seats, p, sums[1], grown * max(fresh - sums[2], fresh * 1e-9) / total
 
+    common = F.col("count") * COMMON_SHARE >= n_tokens
+
+    def beside(words: DataFrame, p: Column) -> DataFrame:
+        """What the seating of pairs needs of each word."""
+        return words.select("id", p.alias("p"), (strength + pair_discount * F.col("opened")).alias("fresh"), common.alias("common"))
+
     for sweep in range(SWEEPS if n_words else 0):
         words, p, n_tables, _ = seated_words(seed + sweep, 1)
         letters = _letter_customers(words).orderBy("triple").toPandas()
         spelling = letter_sweep(letters["triple"].to_numpy(), letters["n"].to_numpy(), spelling, rng)
         if sweep >= BURN_IN:
             kept.append(spelling)
-        seats = save(_seat_pairs(repeated, words.withColumn("p", p), pair_discount, strength, seed + sweep, 1))
+        seats = save(_seat_pairs(repeated, beside(words, p), pair_discount, seed + sweep, 1))
         drop(state, words)
         state = save(_with_customers(settled, seats))
         drop(seats)
@@ -371,7 +386,7 @@ def train(texts: DataFrame, seed: int = 0) -> Model:
     if kept:  # every sweep has the same triples, as each word has a table at least
         spelling = Spelling(kept[0].keys, *(np.mean([getattr(s, part) for s in kept], axis=0) for part in Spelling._fields[1:]))
     words, p, _, unseen = seated_words(seed + SWEEPS, SWEEPS - BURN_IN)
-    seats = save(_seat_pairs(repeated, words.withColumn("p", p), pair_discount, strength, seed + SWEEPS, SWEEPS - BURN_IN))
+    seats = save(_seat_pairs(repeated, beside(words, p), pair_discount, seed + SWEEPS, SWEEPS - BURN_IN))
     opened = _with_customers(settled, seats).select("id", (strength + pair_discount * F.col("opened")).alias("fresh"))
     base_total = n_tokens + 0.5 * (n_words + 1)
     final = save(words.select("word", "id", "count", p.alias("p")).join(opened, "id"))
@@ -380,13 +395,9 @@ def train(texts: DataFrame, seed: int = 0) -> Model:
         F.log10("p").alias("score"),
         F.log10(F.col("fresh") / (F.col("count") + strength)).alias("backoff"),
         F.log10((F.col("count") + 0.5) / F.lit(base_total)).alias("base"),
-        (F.col("count") * COMMON_SHARE >= n_tokens).alias("common"),
-    )
-    weighed = (
-        seats.unionByName(once)
-        .join(final.select(F.col("id").alias("word"), "p"), "word")
-        .join(final.select(F.col("id").alias("before"), "fresh"), "before")
+        common.alias("common"),
     )
+    weighed = _weighed(seats.unionByName(once), final.select("id", "p", "fresh", common.alias("common")))
     gain = F.log10(1 + (F.col("n") - pair_discount * F.col("tables")) / (F.col("fresh") * F.col("p")))
     gains = save(weighed.select(_pair_key("before", "word").alias("pair"), gain.alias("gain"), (F.col("n") * COMMON_SHARE >= n_tokens).alias("common")))
     drop(counted, pairs, settled, state, words, seats)
