@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.jobs.inputs import fact, parsed_logs, staged_logs, staged_logs_once, staged_songs, staged_songs_once
-from starmart.operators import activity, listening, plays, reports, similarity, sketches, star
+from starmart.operators import activity, listening, plays, reports, retention, similarity, sketches, spelling, star
 from starmart.plans.warehouse import cut_lineage
 from starmart.schema import LOGS_STAGING
 
@@ -243,3 +243,23 @@ def artist_payout_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every artist the ten artists whose listeners overlap most."""
     return similarity.similar_artists(fact(spark, data_dir))
+
+
+def lost_event_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item numbers missing from app sessions: events that never reached the warehouse."""
+    return reports.lost_event_gaps(staged_logs(spark, data_dir))
+
+
+def user_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long users stay after registering, counting those who have not cancelled yet."""
+    return retention.user_survival_curve(staged_logs(spark, data_dir))
+
+
+def cancellation_training_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's state at the start of each week and whether they cancel in the two weeks after."""
+    return retention.cancellation_training_weeks(_events_once(spark, data_dir))
+
+
+def misspelled_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each unmatched play the catalogue song it most likely means, typing errors allowed."""
+    return spelling.misspelled_plays(staged_logs(spark, data_dir), staged_songs_once(spark, data_dir))

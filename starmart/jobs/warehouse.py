@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.jobs.inputs import fact, new_warehouse, raw_inputs, staged_logs, staged_logs_once, staged_songs, staged_songs_once
-from starmart.operators import reports, star
+from starmart.operators import activity, reports, star
 from starmart.plans import etl, exports, history, upkeep
 from starmart.schema import ARTISTS, LOGS_STAGING, SONGPLAYS, SONGS, TIME, USERS
 from starmart.storage import saved_rows
@@ -16,6 +18,9 @@ FIRST_BATCH_UNTIL = "2018-12-01T00:00:00Z"
 # Catalogue files that landed up to this UTC instant were there when the log was first loaded.
 FIRST_SONGS_UNTIL = "2018-10-12T00:00:00Z"
 
+# The faulty delivery of log files: landed from the first UTC instant to before the second.
+FAULTY_DELIVERY = ("2018-12-10T00:00:00Z", "2018-12-17T00:00:00Z")
+
 
 def _build_one(spark: SparkSession, spec, rows: DataFrame) -> DataFrame:
     wh = new_warehouse(spark)
@@ -119,6 +124,16 @@ def recover_overlong_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.recover_overlong_rows(wh, inputs)
 
 
+def withdraw_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A full run, then taking one week's faulty delivery of log files back out; rows of each table before and after."""
+    wh = new_warehouse(spark)
+    inputs = raw_inputs(spark, data_dir)
+    etl.run_etl(wh, inputs)
+    start, end = (F.lit(t).cast("timestamp") for t in FAULTY_DELIVERY)
+    delivery = inputs.log_lines.where((F.col("landed_at") >= start) & (F.col("landed_at") < end))
+    return upkeep.withdraw_log_lines(wh, delivery, inputs.log_paths)
+
+
 def not_null_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL counts of every required star column, before the NULL checks."""
     return reports.not_null_report(staged_logs_once(spark, data_dir), staged_songs_once(spark, data_dir))
@@ -138,6 +153,16 @@ def export_songplays_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.read_months(spark, path)
 
 
+def research_play_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the plays that outside researchers may have, under new pseudonyms; read the export back."""
+    wh = new_warehouse(spark)
+    path = wh.location().rstrip("/") + "/exports/research_plays"
+    logs = staged_logs_once(spark, data_dir)
+    facts = star.fact_rows(logs, staged_songs(spark, data_dir))
+    exports.export_research_plays(facts, activity.users_current_level(logs), path, secrets.token_hex(32))
+    return spark.read.parquet(path)
+
+
 def merge_users_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the level history from early files, then merge the later ones into it."""
     wh = new_warehouse(spark)

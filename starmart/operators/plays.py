@@ -207,7 +207,7 @@ def match_rate_by_day(logs: DataFrame, songs: DataFrame) -> DataFrame:
     )
 
 
-def _normal(c):
+def normal_text(c):
     """Without outer blanks and in simple lower case: each character by itself, as one character."""
     letters = F.split(F.regexp_replace(c, SURROUNDING_SPACE, ""), "")
     return F.array_join(F.transform(letters, lambda letter: F.substring(F.lower(letter), 1, 1)), "")
@@ -220,9 +220,9 @@ def near_miss_matches(logs: DataFrame, songs: DataFrame) -> DataFrame:
     per distinct unmatched pair rather than one per play.
     """
     unmatched = unmatched_plays(logs, songs).where(F.col("song").isNotNull() & F.col("artist").isNotNull())
-    u = unmatched.select("song", "artist", "plays", _normal(F.col("song")).alias("_s"), _normal(F.col("artist")).alias("_a"))
+    u = unmatched.select("song", "artist", "plays", normal_text(F.col("song")).alias("_s"), normal_text(F.col("artist")).alias("_a"))
     c = _catalogue_keys(songs).select(
-        "title", "artist_name", _normal(F.col("title")).alias("_s"), _normal(F.col("artist_name")).alias("_a")
+        "title", "artist_name", normal_text(F.col("title")).alias("_s"), normal_text(F.col("artist_name")).alias("_a")
     )
     return u.join(c, ["_s", "_a"]).select("song", "artist", "title", "artist_name", "plays").distinct()
 

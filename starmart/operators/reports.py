@@ -13,6 +13,7 @@ from starmart.functions import calendar as C
 from starmart.functions import json as J
 from starmart.operators import star
 from starmart.operators.quality import duplicate_keys, null_counts, union_all
+from starmart.operators.sequence import with_previous
 from starmart.operators.staging import BLANK, COLUMN, LOADED, QUARANTINED, REASON, STATUS
 from starmart.schema import ARTISTS, LOGS_STAGING, SONGPLAYS, SONGS, SONGS_STAGING, TIME, USERS
 
@@ -137,3 +138,28 @@ def quarantine_trend(parsed_logs: DataFrame) -> DataFrame:
     return bad.join(totals, "file_date").select(
         "file_date", REASON, "quarantined", "lines", (F.col("quarantined") / F.col("lines")).alias("share")
     )
+
+
+def lost_event_gaps(logs: DataFrame) -> DataFrame:
+    """Runs of item numbers that no row of an app session has: events that never arrived.
+
+    The app numbers a session's events from 0, so every number below the
+    greatest should be there. ``after_ts`` and ``before_ts`` are the times of the
+    events around the gap. Repeated rows change nothing, so copies may stay.
+    """
+    items = (
+        logs.where(F.col("sessionId").isNotNull() & (F.col("itemInSession") >= 0))
+        .groupBy("sessionId", "itemInSession")
+        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    )
+    block = F.floor(F.col("itemInSession") / 10_000)
+    previous = with_previous(items, ["sessionId"], ["itemInSession"], ["itemInSession", "last_ts"], block)
+    missing_from = F.coalesce(F.col("prev_itemInSession") + 1, F.lit(0))
+    return previous.where(F.col("itemInSession") > missing_from).select(
+        F.col("sessionId").alias("session_id"),
+        missing_from.alias("missing_from"),
+        (F.col("itemInSession") - 1).alias("missing_to"),
+        (F.col("itemInSession") - missing_from).cast("long").alias("missing_events"),
+        F.col("prev_last_ts").alias("after_ts"),
+        F.col("first_ts").alias("before_ts"),
+    )

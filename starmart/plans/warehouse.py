@@ -14,10 +14,10 @@ An overwrite never exposes a half-written or empty table: rows go to a new
 table under a temporary name and replace the published one only after the
 write job has succeeded. A failed write leaves the published table as it was.
 
-Two operations change several tables together. ``next_set`` and ``switch_to``
+Three operations change several tables together. ``next_set`` and ``switch_to``
 build a whole new set of tables in a database of its own and turn readers to it
-by one catalog property. ``append_all`` journals its appends, so that
-``finish_appends`` can complete them after a crash.
+by one catalog property. ``append_all`` and ``replace_all`` keep a journal, so
+that ``finish_appends`` and ``finish_replacements`` can complete them after a crash.
 """
 
 from __future__ import annotations
@@ -50,6 +50,12 @@ JOURNAL = TableSpec(
     ),
 )
 
+#: Replacements that belong together: the new table's temporary name and the name it takes.
+REPLACEMENTS = TableSpec(
+    "pending_replacements",
+    (Column("written", T.StringType(), required=True), Column("target", T.StringType(), required=True)),
+)
+
 
 def _token() -> str:
     return uuid.uuid4().hex[:12]
@@ -203,6 +209,18 @@ class Warehouse:
         for written, _, _ in pending:
             self.drop(written)
 
+    def replace_all(self, written: Mapping[str, str]) -> None:
+        """Publish tables made by ``write_new`` (tmp -> name), all or, after a crash, all later."""
+        self.overwrite(self.spark.createDataFrame(list(written.items()), REPLACEMENTS.ddl()), REPLACEMENTS)
+        self.finish_replacements()
+
+    def finish_replacements(self) -> None:
+        """Publish what the journal lists and is still waiting under its temporary name."""
+        if self.exists(REPLACEMENTS.name):
+            pending = self.table(REPLACEMENTS.name).collect()
+            self.publish({written: target for written, target in pending if self.exists(written)})
+            self.drop(REPLACEMENTS.name)
+
     def write(self, df: DataFrame, spec: TableSpec, mode: str = "overwrite") -> None:
         if mode == "overwrite":
             self.overwrite(df, spec)

@@ -98,3 +98,36 @@ def test_new_songs_find_earlier_plays(spark):
     added = ids_by_play(wh) - before
     assert before < ids_by_play(wh) and {song for _, _, song, _ in added} == {"SO3"}
     assert wh.row_count("songs") == 3 and wh.row_count("artists") == 4
+
+
+def test_withdrawn_lines_leave_what_a_load_without_them_gives(spark, monkeypatch):
+    # Made-up delivery: a bad line, two plays that other lines hold as well, and a user and a time of its own.
+    own = EVENTS[0].replace('"1"', "9").replace("1541903636796", "1541903636999")
+    inputs = make_inputs(spark, events=EVENTS + [EVENTS[0], EVENTS[0], EVENTS[1], own, "{bad", "{bad"])
+    faulty = F.col("line_no").isin(2, 7, 8, 10, 11)
+    delivery = inputs.log_lines.where(faulty)
+    wh = Warehouse.create(spark)
+    etl.run_etl(wh, inputs)
+    before = ids_by_play(wh)
+    withdraw = lambda: {r.table_name: (r.rows_before, r.rows_after) for r in upkeep.withdraw_log_lines(wh, delivery, PATHS).collect()}
+
+    real, calls = Warehouse.drop, iter(range(100))
+
+    def stop_at_fourth(self, name):
+        if next(calls) == 3:
+            raise Crash()
+        real(self, name)
+
+    with monkeypatch.context() as m, pytest.raises(Crash):
+        m.setattr(Warehouse, "drop", stop_at_fourth)
+        withdraw()
+    assert wh.exists("pending_replacements")
+    after = withdraw()
+    assert after["log_quarantine"] == (1, 1) and all(was == now for was, now in after.values())
+    fresh = Warehouse.create(spark)
+    etl.run_etl(fresh, etl.Inputs(inputs.log_lines.where(~faulty), PATHS, inputs.song_documents))
+    for table in TABLES:
+        assert rows_of(wh, table) == rows_of(fresh, table), table
+    assert facts_without_ids(wh) == facts_without_ids(fresh)
+    assert ids_by_play(wh) < before
+    assert not [t for t in wh.tables() if "__new_" in t or t.startswith("pending")]
