@@ -332,6 +332,18 @@ def extend(wh: Warehouse, logs: DataFrame, songs: DataFrame, others: dict[TableS
     wh.append_all(written)
 
 
+def load_batch(wh: Warehouse, batch: Inputs, others: dict[TableSpec, DataFrame]) -> None:
+    """Parse lines and song files that no earlier batch had and extend every table by them; see ``extend``."""
+    parsed_logs, parsed_songs = parse_log_lines(batch.log_lines, batch.log_paths), parse_song_documents(batch.song_documents)
+    with saved_rows(parsed_logs) as logs, saved_rows(parsed_songs) as songs:
+        extend(
+            wh,
+            logs.where(F.col(STATUS) == LOADED).select(*LOGS_STAGING.names),
+            songs.where(F.col(STATUS) == LOADED).select(*SONGS_STAGING.names),
+            {LOG_QUARANTINE: log_quarantine(logs), SONG_QUARANTINE: song_quarantine(songs), **others},
+        )
+
+
 def incremental_load(wh: Warehouse, inputs: Inputs, in_order: bool = True) -> DataFrame:
     """Load only files not loaded before and extend every table to match a full run.
 
@@ -355,14 +367,7 @@ def incremental_load(wh: Warehouse, inputs: Inputs, in_order: bool = True) -> Da
         run_etl(wh, batch)
         wh.overwrite(files, LEDGER)
         return audit_row_counts(wh)
-    parsed_logs, parsed_songs = parse_log_lines(batch.log_lines, batch.log_paths), parse_song_documents(batch.song_documents)
-    with saved_rows(parsed_logs) as logs, saved_rows(parsed_songs) as songs:
-        extend(
-            wh,
-            logs.where(F.col(STATUS) == LOADED).select(*LOGS_STAGING.names),
-            songs.where(F.col(STATUS) == LOADED).select(*SONGS_STAGING.names),
-            {LOG_QUARANTINE: log_quarantine(logs), SONG_QUARANTINE: song_quarantine(songs), LEDGER: files},
-        )
+    load_batch(wh, batch, {LEDGER: files})
     return audit_row_counts(wh)
 
 
