@@ -155,6 +155,9 @@ CASES = [
     ('{"a":1} {"b":2}', ("quarantined", "malformed", None)),
     ('{"a":"}{"}', ("loaded", None, None)),
     ('{"a":1}]', ("quarantined", "malformed", None)),
+    ('{"a":1}}', ("quarantined", "malformed", None)),
+    ('{"a":1 {"b":2}', ("quarantined", "malformed", None)),
+    ('{"a":1,"b":"{"}', ("loaded", None, None)),
     ('{"a":1', ("quarantined", "malformed", None)),
     ("[1, 2]", ("quarantined", "malformed", None)),
     ('"text"', ("quarantined", "malformed", None)),
@@ -199,6 +202,19 @@ def test_repeated_line_is_one_line(spark):
     assert parse_log_lines(df, PATHS).count() == 2
 
 
+def test_copies_are_removed_without_raw_text_or_sorted_input_splits(spark):
+    lines = ['{"page":"Home"}', '{"page":']  # made up: one loads, one is broken
+    df = spark.createDataFrame(
+        [("f", i + 1, dt.datetime(2018, 11, 2), s) for i, s in enumerate(lines)] * 2,
+        "file_path string, line_no int, landed_at timestamp, line string",
+    )
+    parsed = parse_log_lines(df, PATHS)
+    assert {r["line_no"]: r["line"] for r in parsed.collect()} == {1: None, 2: lines[1]}
+    plan = parsed._jdf.queryExecution().sparkPlan().toString()
+    before_the_shuffle = plan.rsplit("RepartitionByExpression", 1)[-1].rsplit("Exchange", 1)[-1]
+    assert "Aggregate" not in before_the_shuffle
+
+
 def test_timestamps_ignore_session_zone(spark):
     df = spark.createDataFrame(
         [("f", 1, dt.datetime(2018, 11, 2), '{"ts":1541903636796}')],
