@@ -1,19 +1,13 @@
 """Which artists share listeners: exact top lists without comparing every two artists.
 
 Two artists are similar by the Jaccard similarity of their sets of listeners.
-A user who heard nearly every artist would link nearly all of them, so pairs
-are not made from common listeners as such. All users get one order, rare
-listeners first, and each artist's listeners are numbered in it. If two artists
-share ``s`` listeners, the first one they share is followed by ``s - 1`` more in
-both lists, so it is at least ``s - 1`` places from the end of each. For a high
-similarity that leaves only an artist's rarest listeners to look at.
-
-1. Artists that share one of their few rarest listeners are compared first.
-   The tenth-best similarity found is a bound that a better partner must beat.
-2. With that bound each artist looks for partners of a fitting size among
-   those that share a listener far enough from the end of both lists.
-3. Shared listeners are counted for these pairs only, going through the
-   listeners of the smaller artist.
+Shared listeners are counted by pairing the artists that each user heard. A
+shared account may have heard nearly every artist and would link nearly all of
+them, so the busiest users make no pairs: with ``fewest`` shared listeners
+required, ``fewest - 1`` users can be left out and every similar pair still has
+another listener in common. Who of those few heard an artist is a bit in the
+artist's number, so the ones that two artists share are added to the count
+without a join.
 """
 
 from __future__ import annotations
@@ -21,58 +15,35 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.sequence import running_sum, top_k_per_group
+from starmart.operators.sequence import top_k_per_group
 from starmart.storage import save, saved_rows
 
-SEEDS = 3  # rarest listeners of each artist that give the first bounds
-SLICES = 64  # of users who heard about equally many artists
-
-
-def _numbered_listeners(facts: DataFrame) -> DataFrame:
-    """(artist_id, user_id, place, size): each artist's listeners from the rarest on, and their number."""
-    listens = facts.where(F.col("artist_id").isNotNull() & F.col("user_id").isNotNull()).select("artist_id", "user_id").distinct()
-    with saved_rows(listens) as listens:
-        # Users are ordered by how many artists they heard, in steps that double, then by hash slice and id.
-        heard = F.floor(F.log2(F.count(F.lit(1)))).cast("int")
-        step = (heard * SLICES + F.pmod(F.xxhash64("user_id"), F.lit(SLICES))).alias("step")
-        users = listens.groupBy("user_id").agg(step)
-        sizes = listens.groupBy("artist_id").agg(F.count(F.lit(1)).alias("size"))
-        rows = listens.join(users, "user_id").withColumn("one", F.lit(1))
-        placed = running_sum(rows, ["artist_id"], ["step", "user_id"], "one", F.col("step"), "place")
-        return save(placed.join(sizes, "artist_id").select("artist_id", "user_id", "place", "size"))
-
+BUSIEST = 8  # users left out of the pairing at most; each takes a bit of an artist's number
 
-def _side(listeners: DataFrame, name: str) -> DataFrame:
-    return listeners.select("user_id", *[F.col(c).alias(f"{name}_{c}") for c in listeners.columns if c != "user_id"])
 
+def _bits(users: list) -> Column:
+    """A bit of its own for each of ``users``, 0 for all others."""
+    bit = F.lit(0)
+    for i, user in enumerate(users):
+        bit = F.when(F.col("user_id") == user, F.lit(1 << i)).otherwise(bit)
+    return bit.cast("long")
 
-def _pairs(ours: DataFrame, theirs: DataFrame, fitting: Column) -> DataFrame:
-    """(first, second): every two artists with a common row that fits, once."""
-    a, b = F.col("a_artist_id"), F.col("b_artist_id")
-    together = _side(ours, "a").join(_side(theirs, "b"), "user_id").where((a != b) & fitting)
-    return together.select(F.least(a, b).alias("first"), F.greatest(a, b).alias("second")).distinct()
 
-
-def _compared(pairs: DataFrame, listeners: DataFrame, fewest: int) -> DataFrame:
-    """(artist_id, similar_artist_id, shared_listeners, similarity) in both directions."""
-    sizes = listeners.where("place = 1").select("artist_id", "size")
-    sized = pairs.join(sizes.toDF("first", "first_size"), "first").join(sizes.toDF("second", "second_size"), "second")
-    ends = [F.struct(F.col(f"{name}_size").alias("size"), F.col(name).alias("artist_id")) for name in ("first", "second")]
-    ordered = sized.select(F.least(*ends).alias("small"), F.greatest(*ends).alias("large"))
-    users = listeners.select("artist_id", "user_id")
-    walked = ordered.join(users.toDF("small_id", "user_id"), F.col("small.artist_id") == F.col("small_id"))
-    shared = walked.join(users.toDF("large_id", "user_id"), ["user_id"]).where(F.col("large.artist_id") == F.col("large_id"))
-    counted = shared.groupBy("small", "large").agg(F.count(F.lit(1)).alias("shared_listeners")).where(F.col("shared_listeners") >= fewest)
-    either = F.col("small.size") + F.col("large.size") - F.col("shared_listeners")
-    way = lambda a, b: F.struct(F.col(f"{a}.artist_id").alias("artist_id"), F.col(f"{b}.artist_id").alias("similar_artist_id"))
-    return counted.select(
-        F.inline(F.array(way("small", "large"), way("large", "small"))), "shared_listeners",
-        (F.col("shared_listeners") / either).alias("similarity"),
-    )
-
-
-def _best(compared: DataFrame, k: int) -> DataFrame:
-    return top_k_per_group(compared, ["artist_id"], [F.desc("similarity"), F.asc("similar_artist_id")], k, ["similar_artist_id"])
+def _shared_listeners(facts: DataFrame, fewest: int) -> tuple[DataFrame, DataFrame]:
+    """(number, artist_id, size) of artists, and (a, b, shared_listeners) of every two numbers that share enough."""
+    listens = facts.where(F.col("artist_id").isNotNull() & F.col("user_id").isNotNull()).select("artist_id", "user_id").distinct()
+    with saved_rows(listens) as listens:
+        heard = listens.groupBy("user_id").agg(F.count(F.lit(1)).alias("artists"))
+        busiest = [r["user_id"] for r in heard.orderBy(F.desc("artists"), "user_id").head(min(fewest - 1, BUSIEST))]
+        sizes = listens.groupBy("artist_id").agg(F.count(F.lit(1)).alias("size"), F.sum(_bits(busiest)).alias("bits"))
+        number = F.shiftleft(F.monotonically_increasing_id(), len(busiest)) + F.col("bits")
+        artists = save(sizes.select(number.alias("number"), "artist_id", "size"))
+        others = listens.where(~F.col("user_id").isin(busiest)).join(artists, "artist_id")
+        a, b = (others.select("user_id", F.col("number").alias(name)) for name in ("a", "b"))
+        together = a.join(b, "user_id").where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("others"))
+        busy = F.bit_count(F.col("a").bitwiseAND(F.col("b")).bitwiseAND(F.lit((1 << len(busiest)) - 1)))
+        shared = together.select("a", "b", (F.col("others") + busy).alias("shared_listeners"))
+        return artists, save(shared.where(F.col("shared_listeners") >= fewest))
 
 
 def similar_artists(facts: DataFrame, k: int = 10, fewest: int = 3) -> DataFrame:
@@ -81,25 +52,13 @@ def similar_artists(facts: DataFrame, k: int = 10, fewest: int = 3) -> DataFrame
     Similar artists share at least ``fewest`` listeners; how often a user
     played an artist does not matter.
     """
-    listeners = _numbered_listeners(facts)
-    rarest = listeners.where(F.col("place") <= SEEDS)
-    with saved_rows(_compared(_pairs(rarest, rarest, F.lit(True)), listeners, fewest)) as seeds:
-        bounds = _best(seeds, k).where(F.col("rank") == k).select("artist_id", F.col("similarity").alias("bound"))
-        bounded = listeners.join(bounds, "artist_id", "left").fillna(0.0, "bound")
-
-        def from_end(size: str) -> Column:
-            """How many listeners of an artist must be left, the common one included, for the bound to be met."""
-            return F.greatest(F.lit(fewest), F.ceil(F.col("a_bound") * F.col(size) - 1e-6))
-
-        fits = (
-            (F.col("b_size") >= F.col("a_bound") * F.col("a_size") - 1e-6)
-            & (F.col("a_size") >= F.col("a_bound") * F.col("b_size") - 1e-6)
-            & (F.col("a_size") - F.col("a_place") + 1 >= from_end("b_size"))
-            & (F.col("b_size") - F.col("b_place") + 1 >= from_end("a_size"))
-        )
-        own_end = F.greatest(F.lit(fewest), F.ceil(F.col("bound") * F.col("size") - 1e-6))
-        ours = bounded.where(F.col("size") - F.col("place") + 1 >= own_end)
-        theirs = listeners.where(F.col("size") - F.col("place") + 1 >= fewest)
-        pairs = save(_pairs(ours, theirs, fits))
-    best = _best(_compared(pairs, listeners, fewest), k)
+    artists, shared = _shared_listeners(facts, fewest)
+    ours = artists.toDF("a", "artist_id", "size")
+    theirs = artists.toDF("b", "similar_artist_id", "similar_size")
+    both_ways = shared.unionByName(shared.select(F.col("b").alias("a"), F.col("a").alias("b"), "shared_listeners"))
+    either = F.col("size") + F.col("similar_size") - F.col("shared_listeners")
+    compared = both_ways.join(ours, "a").join(theirs, "b").select(
+        "artist_id", "similar_artist_id", "shared_listeners", (F.col("shared_listeners") / either).alias("similarity")
+    )
+    best = top_k_per_group(compared, ["artist_id"], [F.desc("similarity"), F.asc("similar_artist_id")], k, ["similar_artist_id"])
     return best.select("artist_id", F.col("rank").cast("int").alias("rank"), "similar_artist_id", "shared_listeners", "similarity")

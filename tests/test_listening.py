@@ -104,3 +104,13 @@ def test_nothing_heard_gives_no_rows(spark):
     assert listening.song_feedback(logs).count() == listening.concurrent_sessions(logs).count() == 0
     assert listening.artist_payout_shares(logs, songs).count() == 0
     assert similarity.similar_artists(spark.createDataFrame([], "artist_id string, user_id int")).count() == 0
+
+
+def test_accounts_that_heard_everything_count_but_make_no_pairs(spark):
+    # Made-up plays: users 1 and 2 heard all artists, user 3 only the first two, users 10 on one artist each.
+    names = [f"A{i:02d}" for i in range(40)]
+    facts = [(a, u) for a in names for u in (1, 2)] + [("A00", 3), ("A01", 3)] + [(a, 10 + i) for i, a in enumerate(names)]
+    df = spark.createDataFrame(facts, "artist_id string, user_id int")
+    got = {tuple(r) for r in similarity.similar_artists(df).collect()}
+    assert got == {("A00", 1, "A01", 3, 3 / 5), ("A01", 1, "A00", 3, 3 / 5)}
+    assert similarity._shared_listeners(df, 3)[1].count() == 1
