@@ -65,13 +65,14 @@ def _keys(items: DataFrame, text: str, copies: list[str], table: str, loaded: li
         objects = parsed.where(J.is_single_object(F.col(text), F.col("parsed")))
         shaped = save(objects.select(*copies, "landed_at", _shape(F.col("parsed"), loaded).alias("shape")))
     number = F.xxhash64("shape").alias("number")
-    single = shaped.select(*copies, "landed_at", number).groupBy(*copies).agg(
+    single = shaped.select(*copies, "landed_at", number).repartition(*copies).groupBy(*copies).agg(
         F.first("landed_at").alias("landed_at"), F.first("number").alias("number")
     )
     counts = single.groupBy("number").agg(
         F.count(F.lit(1)).alias("items"), F.min("landed_at").alias("first_at"), F.max("landed_at").alias("last_at")
     )
-    shapes = shaped.select(number, "shape").groupBy("number").agg(F.first("shape").alias("shape"))
+    # Distinct shapes are few and hashed; the first shape of each number would need all rows sorted.
+    shapes = shaped.select("shape").distinct().select(number, "shape")
     fields = counts.join(shapes, "number").select("items", "first_at", "last_at", F.inline("shape"))
     return (
         fields.groupBy("key", _json_type(F.col("kind")).alias("json_type"))

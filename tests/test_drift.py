@@ -44,3 +44,14 @@ def test_no_input_gives_no_rows(spark):
     lines = spark.createDataFrame([], "file_path string, line_no int, landed_at timestamp, line string")
     songs = spark.createDataFrame([], "file_path string, landed_at timestamp, body string")
     assert drift.schema_drift_report(lines, ["$.song"], songs).count() == 0
+
+
+def test_shapes_are_found_without_sorting_all_rows(spark):
+    lines = [("f", 1, dt.datetime(2018, 11, 1), '{"song":"a"}')]  # made up
+    report = drift.schema_drift_report(
+        spark.createDataFrame(lines, "file_path string, line_no int, landed_at timestamp, line string"),
+        ["$['song']"],
+        spark.createDataFrame([], "file_path string, landed_at timestamp, body string"),
+    )
+    assert "SortAggregate" not in report._jdf.queryExecution().sparkPlan().toString()
+    assert [(r.key, r.json_type, r["items"]) for r in report.collect()] == [("song", "string", 1)]
