@@ -119,6 +119,15 @@ def _is_set(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (table[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
+def _numbered(words: list[bytes]) -> tuple[dict[bytes, int], np.ndarray]:
+    """A number for each different word, in order of appearance, and the numbers of all words.
+
+    Nothing here refers to itself, so a worker frees the words of each part at once.
+    """
+    numbers = {word: i for i, word in enumerate(dict.fromkeys(words))}
+    return numbers, np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
+
+
 def _phrase_counts(rows: DataFrame, size: int, tables: tuple[np.ndarray, ...], wanted: Callable[..., np.ndarray]) -> DataFrame:
     """Occurrences of the phrases of ``size`` words that ``wanted`` picks.
 
@@ -128,9 +137,7 @@ def _phrase_counts(rows: DataFrame, size: int, tables: tuple[np.ndarray, ...], w
     shared = rows.sparkSession.sparkContext.broadcast(tables)
 
     def count(lang: str, words: list[bytes]) -> tuple[list, list]:
-        numbers = defaultdict()
-        numbers.default_factory = numbers.__len__
-        ids = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
+        numbers, ids = _numbered(words)
         if len(ids) < size:
             return [], []
         seed = xxhash.xxh64_intdigest(lang.encode(), 42)

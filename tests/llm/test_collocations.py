@@ -1,5 +1,6 @@
 """Collocations against counts of all phrases made in plain Python."""
 
+import gc
 import random
 import re
 from collections import Counter
@@ -59,6 +60,18 @@ def test_a_text_longer_than_a_part(spark, monkeypatch):
     assert words == next(collocations._parts([whole]))
 
 
+def test_numbered_words_are_freed_at_once():
+    gc.collect()
+    gc.disable()
+    try:
+        numbers, ids = collocations._numbered([b"a", b"b", b"a"])
+        assert (numbers, ids.tolist()) == ({b"a": 0, b"b": 1}, [0, 1, 0])
+        del numbers, ids
+        assert gc.collect() == 0
+    finally:
+        gc.enable()
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     rows = [(10**13 + 7, 3 * 10**13 + 1, 2 * 10**13 + 3), (3, 7, 11)]
     got = spark.createDataFrame(rows, "a long, l long, r long").select(collocations._score("a", "l", "r")).collect()
