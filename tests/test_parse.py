@@ -215,6 +215,21 @@ def test_copies_are_removed_without_raw_text_or_sorted_input_splits(spark):
     assert "Aggregate" not in before_the_shuffle
 
 
+def test_lines_without_copies_are_not_shuffled(spark):
+    df = spark.range(50).selectExpr("'f' AS file_path", "CAST(id AS INT) AS line_no", "'{\"page\":\"Home\"}' AS line")
+    parsed = parse_log_lines(df, PATHS)
+    assert parsed.where("page = 'Home'").count() == 50
+    assert "Exchange" not in parsed._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_copies_are_merged(spark):
+    # Made-up lines; a missing file name or number is a key like any other.
+    rows = [("f", 1, "{}"), ("f", 1, "{}"), ("f", 2, "{}"), (None, 1, "{}"), (None, 1, "{}"), ("g", None, "{}"), (None, None, "{}")]
+    df = spark.createDataFrame(rows, "file_path string, line_no int, line string")
+    got = parse_log_lines(df, PATHS).select("file_path", "line_no").collect()
+    assert sorted(map(str, got)) == sorted({str(r) for r in df.select("file_path", "line_no").collect()})
+
+
 def test_timestamps_ignore_session_zone(spark):
     df = spark.createDataFrame(
         [("f", 1, dt.datetime(2018, 11, 2), '{"ts":1541903636796}')],
