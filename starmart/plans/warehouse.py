@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.operators.quality import guard_not_null
+from starmart.operators.quality import guard_not_null, union_all
 from starmart.schema import Column, TableSpec
 from starmart.storage import save, shared_folder
 
@@ -126,6 +126,13 @@ class Warehouse:
     def row_count(self, name: str) -> int:
         return self.table(name).count()
 
+    def row_counts(self, names: Iterable[str]) -> dict[str, int]:
+        """Rows of each named table, counted together; an absent table has none."""
+        names = list(names)
+        there = [n for n in names if self.exists(n)]
+        counted = [self.table(n).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("name"), "rows") for n in there]
+        return dict.fromkeys(names, 0) | (dict(map(tuple, union_all(counted).collect())) if counted else {})
+
     def drop(self, name: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
 
@@ -156,15 +163,18 @@ class Warehouse:
             return laid.write.format("parquet")
         return df.write.format("parquet")
 
-    def write_new(self, df: DataFrame, spec: TableSpec) -> str:
+    def write_new(self, df: DataFrame, spec: TableSpec, laid_out: bool = True) -> str:
         """Write rows to a fresh table under a temporary name; return that name.
 
-        On failure the temporary table is dropped and the error re-raised.
+        Rows that wait there for ``append_all`` need not be ``laid_out``, since
+        the append does that. On failure the temporary table is dropped and the
+        error re-raised.
         """
         tmp = f"{spec.name}{TEMP_MARK}{_token()}"
         guarded = guard_not_null(df, spec)
         try:
-            self._writer(guarded, spec).mode("errorifexists").saveAsTable(self.qualified(tmp))
+            writer = self._writer(guarded, spec) if laid_out else guarded.write.format("parquet")
+            writer.mode("errorifexists").saveAsTable(self.qualified(tmp))
         except Exception:
             with suppress(Exception):
                 self.drop(tmp)
@@ -189,7 +199,8 @@ class Warehouse:
 
     def append_all(self, written: Mapping[str, TableSpec]) -> None:
         """Append tables made by ``write_new`` to the published ones, all or, after a crash, all later."""
-        sizes = [(tmp, spec.name, self.row_count(spec.name) if self.exists(spec.name) else 0) for tmp, spec in written.items()]
+        before = self.row_counts(spec.name for spec in written.values())
+        sizes = [(tmp, spec.name, before[spec.name]) for tmp, spec in written.items()]
         self.overwrite(self.spark.createDataFrame(sizes, JOURNAL.ddl()), JOURNAL)
         self.finish_appends(written.values())
 
@@ -199,11 +210,11 @@ class Warehouse:
             return
         by_name = {spec.name: spec for spec in specs}
         pending = self.table(JOURNAL.name).collect()
+        sizes = self.row_counts(name for written, target, _ in pending for name in (written, target))
         for written, target, before in pending:
-            now = self.row_count(target) if self.exists(target) else 0
-            if now == before:
+            if sizes[target] == before:
                 self.append(self.table(written), by_name[target])
-            elif now != before + self.row_count(written):
+            elif sizes[target] != before + sizes[written]:
                 raise RuntimeError(f"{self.database}.{target} holds part of an interrupted append")
         self.drop(JOURNAL.name)
         for written, _, _ in pending:

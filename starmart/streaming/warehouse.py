@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from starmart.plans import etl
 from starmart.plans.warehouse import Warehouse
 from starmart.schema import Column, TableSpec
-from starmart.streaming.logs import landed_log_lines, run_available
+from starmart.streaming.logs import ROW_GROUP, landed_log_lines, run_available
 
 LANDED_SONGS = "file_path string, landed_at timestamp, body string"
 
@@ -22,9 +22,19 @@ LOADED_BATCHES = TableSpec("loaded_batches", (Column("batch_id", T.LongType(), r
 TABLES = (*(spec for spec in etl.EXTENDED if spec != etl.LEDGER), LOADED_BATCHES)
 
 
+#: Most song files in a landed Parquet file, about.
+SONGS_PER_FILE = 100_000
+
+
 def land_songs(documents: DataFrame, landing_dir: str) -> None:
-    """Add song files (file_path, landed_at, body) to a landing folder."""
-    documents.select("file_path", "landed_at", "body").write.mode("append").parquet(landing_dir)
+    """Add song files (file_path, landed_at, body) to a landing folder.
+
+    Like log lines they go to as few Parquet files as their number allows, so
+    that a stream takes them in few micro-batches.
+    """
+    files = max(1, -(-documents.count() // SONGS_PER_FILE))
+    landed = documents.select("file_path", "landed_at", "body").repartition(files, "file_path")
+    landed.write.mode("append").option("parquet.block.size", ROW_GROUP).parquet(landing_dir)
 
 
 def _landed_song_files(wh: Warehouse, landing_dir: str, files_per_batch: int | None) -> DataFrame:
