@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import data_root
+from starmart.operators import staging
 from starmart.operators.staging import parse_log_lines, parse_song_documents
 from starmart.schema import LOGS_STAGING, SONGS_STAGING
 from starmart.sources import json_paths
@@ -230,6 +231,20 @@ def test_only_copies_are_merged(spark):
     assert sorted(map(str, got)) == sorted({str(r) for r in df.select("file_path", "line_no").collect()})
 
 
+def test_a_task_counts_a_set_number_of_keys(spark, monkeypatch):
+    df = spark.range(100).selectExpr("'f' AS file_path", "CAST(id % 99 AS INT) AS line_no", "'{}' AS line")
+    plans, save = [], staging.save
+
+    def noted(keys):
+        plans.append(keys._jdf.queryExecution().executedPlan().toString())
+        return save(keys)
+
+    monkeypatch.setattr(staging, "save", noted)
+    monkeypatch.setattr(staging, "KEYS_PER_TASK", 10)
+    assert staging.without_copies(df).count() == 99
+    assert re.findall(r"Exchange hashpartitioning\(_key#\d+L?, (\d+)\)", plans[0]) == ["10"]
+
+
 def test_timestamps_ignore_session_zone(spark):
     df = spark.createDataFrame(
         [("f", 1, dt.datetime(2018, 11, 2), '{"ts":1541903636796}')],
