@@ -20,7 +20,7 @@ DAMPING = 0.85
 # Iterate until no rank changes by more than this fraction of itself; the
 # remaining error is a small multiple of it.
 RELATIVE_TOLERANCE = 1e-6
-# Edges per partition of the links, and per block of one node's links: small
+# Edges per partition of the nodes, and per block of one node's links: small
 # graphs use few tasks, and a hot node's links are spread over several.
 EDGES_PER_PARTITION = 200_000
 
@@ -38,29 +38,31 @@ def pagerank(
     each c in ``node_cols``, and a positive ``weight``. A node without
     outgoing weight spreads its rank evenly over all nodes.
     """
-    src = [f"src_{c}" for c in node_cols]
-    dst = [f"dst_{c}" for c in node_cols]
-    edges = save(edges)
+    edges = edges_saved = save(edges)
     most = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parts = max(1, min(most, -(-edges.count() // EDGES_PER_PARTITION)))
     nodes = (
-        edges.select(*[F.col(s).alias(c) for s, c in zip(src, node_cols)])
-        .unionByName(edges.select(*[F.col(d).alias(c) for d, c in zip(dst, node_cols)]))
+        edges.select(*[F.col(f"src_{c}").alias(c) for c in node_cols])
+        .unionByName(edges.select(*[F.col(f"dst_{c}").alias(c) for c in node_cols]))
         .distinct()
     )
+    # Rounds move the nodes' numbers, which are shorter than their names.
+    names = save(nodes.coalesce(parts).withColumn("_node", F.monotonically_increasing_id()))
+    for end in ("src", "dst"):
+        edges = edges.join(names.withColumnsRenamed({c: f"{end}_{c}" for c in node_cols} | {"_node": f"_{end}"}), [f"{end}_{c}" for c in node_cols], "left")
+    numbered = save(edges.select(F.col("_src").alias("_node"), "_dst", weight))
     # A node's links fill so many blocks; zero means that it has none.
     blocks = F.ceil(F.count(F.lit(1)) / EDGES_PER_PARTITION).cast("int")
-    sources = save(
-        edges.withColumnsRenamed(dict(zip(src, node_cols))).groupBy(*node_cols).agg(F.sum(weight).alias("_out"), blocks.alias("_blocks"))
-    )
-    links = cut_lineage(
-        edges.withColumnsRenamed(dict(zip(src, node_cols)))
-        .join(sources, node_cols)
-        .select(*node_cols, F.pmod(F.xxhash64(*dst), "_blocks").cast("int").alias("_block"), *dst, (F.col(weight) / F.col("_out")).alias("_p"))
-        .repartition(parts, *node_cols, "_block"),
-        keep_partitioning=True,
+    sources = save(numbered.groupBy("_node").agg(F.sum(weight).alias("_out"), blocks.alias("_blocks")))
+    shares = save(
+        numbered.join(sources, "_node").select(
+            "_node", F.pmod(F.xxhash64("_dst"), "_blocks").cast("int").alias("_block"), "_dst", (F.col(weight) / F.col("_out")).alias("_p")
+        )
     )
-    nodes = save(nodes.join(sources, node_cols, "left").select(*node_cols, F.coalesce("_blocks", F.lit(0)).alias("_blocks")))
+    # With fewer partitions than a shuffle makes, Spark would shuffle the links again in every round.
+    links = cut_lineage(shares.repartition(most if parts > 1 else 1, "_node", "_block"), keep_partitioning=True)
+    drop(edges_saved, numbered, shares)
+    nodes = save(names.join(sources, "_node", "left").select("_node", F.coalesce("_blocks", F.lit(0)).alias("_blocks")))
     n = nodes.count()
     ranks = save(nodes.withColumn("rank", F.lit(1.0 / n if n else 0.0)).coalesce(parts))
     base = (1.0 - damping) / n if n else 0.0
@@ -68,12 +70,12 @@ def pagerank(
     while n:  # the change shrinks by the damping factor each round
         sent = ranks.where("_blocks > 0").withColumn("_block", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
         contrib = (
-            sent.join(links, [*node_cols, "_block"])
-            .groupBy(*[F.col(d).alias(c) for d, c in zip(dst, node_cols)])
+            sent.join(links, ["_node", "_block"])
+            .groupBy(F.col("_dst").alias("_node"))
             .agg(F.sum(F.col("rank") * F.col("_p")).alias("_in"))
         )
-        fresh = ranks.join(contrib, node_cols, "left").select(
-            *node_cols,
+        fresh = ranks.join(contrib, "_node", "left").select(
+            "_node",
             "_blocks",
             (F.lit(base) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.lit(dangling / n))).alias("rank"),
             F.col("rank").alias("_old"),
@@ -90,4 +92,4 @@ def pagerank(
         dangling = stats["dangling"] or 0.0
         if stats["change"] < tolerance:
             break
-    return ranks.select(*node_cols, "rank")
+    return names.join(ranks, "_node").select(*node_cols, "rank")

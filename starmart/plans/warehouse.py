@@ -260,16 +260,22 @@ def cut_lineage(df: DataFrame, keep_partitioning: bool = False) -> DataFrame:
     context = df.sparkSession.sparkContext
     if not context.getCheckpointDir():
         context.setCheckpointDir(shared_folder(df.sparkSession))
-    return df.checkpoint(eager=True)
+    # An adaptive plan does not tell later plans how its rows are partitioned.
+    with _setting(df.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        return df.checkpoint(eager=True)
 
 
 @contextmanager
-def dynamic_partition_overwrite(spark: SparkSession):
-    """Within the block, an overwrite replaces only the partitions it writes."""
-    key = "spark.sql.sources.partitionOverwriteMode"
+def _setting(spark: SparkSession, key: str, value: str):
+    """Within the block, the session has this setting."""
     before = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
+    spark.conf.set(key, value)
     try:
         yield
     finally:
         spark.conf.set(key, before)
+
+
+def dynamic_partition_overwrite(spark: SparkSession):
+    """Within the block, an overwrite replaces only the partitions it writes."""
+    return _setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic")
