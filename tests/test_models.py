@@ -80,6 +80,27 @@ def test_upgrade_scores_only_free_users(spark):
     assert scores.count() > 0
 
 
+def test_upgrade_scores_make_the_events_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def page(i):
+        made.add(1)
+        return "Submit Upgrade" if i % 7 == 0 else "NextSong"
+
+    # Made-up events of 30 users, each on the free level at the end.
+    events = spark.range(0, 300, 1, 2).select(
+        (F.col("id") % 30).cast("int").alias("userId"),
+        page("id").alias("page"),
+        F.timestamp_add("MINUTE", F.col("id"), F.lit("2018-11-01").cast("timestamp_ntz")).alias("ts"),
+        F.lit("free").alias("level"),
+        F.lit(200).alias("status"),
+        F.lit(1).alias("sessionId"),
+    )
+    assert models.upgrade_scores(events).count() == 30
+    assert made.value == 300
+
+
 def test_no_plays_give_no_recommendations(spark):
     users = spark.createDataFrame([(1,), (2,)], "user_id int")
     none = spark.createDataFrame([], "user_id int, song_id string")
