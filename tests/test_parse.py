@@ -197,6 +197,20 @@ def test_values_keys_and_escapes(spark):
     assert rows[2]["lastname"] is None
 
 
+def test_own_keys_are_read_in_one_pass_and_deeper_paths_still_work(spark):
+    # Made-up log lines; the second names its song inside another object.
+    lines = spark.createDataFrame([('{"song":"Dusk","ts":5,"status":"7","length":1.50,"a":{"b":1}}',), ('{"in":{"song":"Dawn"},"status":5.0}',), ("[1]",)], "line string")
+    own = [f"$['{c}']" for c in LOGS_STAGING.names]
+    deeper = [p if c != "song" else "$['in']['song']" for c, p in zip(LOGS_STAGING.names, own)]
+    flat, deep = (staging.parse_records(lines, "line", LOGS_STAGING, paths) for paths in (own, deeper))
+    by_path = ["$['" in df._jdf.queryExecution().optimizedPlan().toString() for df in (flat, deep)]
+    assert by_path == [False, True]
+    rest = [c for c in flat.columns if c != "song"]
+    assert [r[:] for r in flat.select(*rest).collect()] == [r[:] for r in deep.select(*rest).collect()]
+    assert [r.song for r in flat.collect()] == ["Dusk", None, None]
+    assert [r.song for r in deep.collect()] == [None, "Dawn", None]
+
+
 def test_repeated_line_is_one_line(spark):
     row = ("f", 1, dt.datetime(2018, 11, 2), '{"page":"Home"}')
     df = spark.createDataFrame([row, row, ("f", 2, row[2], row[3])], "file_path string, line_no int, landed_at timestamp, line string")
