@@ -4,4 +4,4 @@ UNION ALL SELECT 'users', 2 * count(*) FROM users
 UNION ALL SELECT 'songs', 2 * count(*) FROM songs
 UNION ALL SELECT 'artists', 2 * count(*) FROM artists
 UNION ALL SELECT 'time', 2 * count(*) FROM time
-UNION ALL SELECT 'songplays', 2 * count(*) FROM fact
+UNION ALL SELECT 'songplays', 5 * count(*) FROM fact

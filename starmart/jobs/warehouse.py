@@ -75,11 +75,11 @@ def audit_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_etl_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A full run, then a second run that appends to every table."""
+    """A full run, then a second run that appends to every table what it builds from all of staging."""
     wh = new_warehouse(spark)
     inputs = raw_inputs(spark, data_dir)
     etl.run_etl(wh, inputs)
-    return etl.run_etl_append(wh, inputs)
+    return etl.run_etl_append(wh, inputs, whole_staging=True)
 
 
 def safe_refresh_star(spark: SparkSession, data_dir: str) -> DataFrame:

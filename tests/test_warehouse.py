@@ -98,6 +98,17 @@ def test_rerun_replaces_and_append_doubles(spark):
     assert all(i > old_max for i in set(ids) - old_ids)
 
 
+def test_append_from_whole_staging_adds_every_fact_four_times(spark):
+    wh = Warehouse.create(spark)
+    inputs = make_inputs(spark)
+    first = counts(etl.run_etl(wh, inputs))
+    old_max = wh.table("songplays").agg(F.max("songplay_id")).first()[0]
+    after = counts(etl.run_etl_append(wh, inputs, whole_staging=True))
+    assert after == {k: (5 if k == "songplays" else 2) * v for k, v in first.items()}
+    ids = [r[0] for r in wh.table("songplays").select("songplay_id").collect()]
+    assert len(ids) == len(set(ids)) and sum(i > old_max for i in ids) == 4 * first["songplays"]
+
+
 def test_null_in_required_column_fails_and_keeps_table(spark):
     wh = Warehouse.create(spark)
     etl.run_etl(wh, make_inputs(spark))
